@@ -17,6 +17,14 @@ def _text(name: str) -> str:
     return resources.files("lumbung.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def _body(name: str) -> str:
+    """The SQL without its ``-- uses:`` line."""
+    lines = _text(name).strip().splitlines()
+    if lines and lines[0].startswith(_PREFIX):
+        lines = lines[1:]
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def _uses(text: str) -> list[str]:
     first = text.lstrip().splitlines()[0] if text.strip() else ""
     if not first.startswith(_PREFIX):
@@ -35,11 +43,10 @@ def reference_sql(name: str) -> str:
     """The self-contained SQL of job ``name``, with its dependencies as CTEs."""
     deps: list[str] = []
     _closure(name, deps)
-    body = _text(name)
+    body = _body(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in deps)
-    body = body.strip().rstrip(";")
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
