@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
+from lumbung.plans.dimensions import sold_product_ids
 from lumbung.plans.linking import trim_space
 from lumbung.sources.tables import Sources
 
@@ -76,7 +77,7 @@ def order_features(src: Sources) -> DataFrame:
     products = src.products.select("product_id", "base_price")
     items = (src.order_items.join(products, "product_id", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_items"),
-        F.min(F.col("unit_price") / F.col("base_price")).alias("_min_price_ratio"),
+        F.min(F.try_divide(F.col("unit_price"), F.col("base_price"))).alias("_min_price_ratio"),
         F.max("quantity").alias("_max_qty")))
     f = (o.join(customers, "customer_id", "left").join(registry, "device_fingerprint", "left")
          .join(fp_customers, "device_fingerprint", "left").join(pays, "order_id", "left")
@@ -86,7 +87,7 @@ def order_features(src: Sources) -> DataFrame:
         "order_id", "is_flagged",
         F.hour("order_date").cast("double").alias("hour"),
         _num(F.log1p(F.col("net_amount").cast("double"))).alias("log_net"),
-        _num(F.col("discount_amount") / F.col("total_amount")).alias("discount_share"),
+        _num(F.try_divide(F.col("discount_amount"), F.col("total_amount"))).alias("discount_share"),
         _flag(F.col("promo_id").isNotNull()).alias("has_promo"),
         _flag(F.col("device_fingerprint").isNull()).alias("no_device"),
         F.coalesce("_registered", F.lit(0.0)).alias("device_registered"),
@@ -124,10 +125,7 @@ def review_features(src: Sources) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_copies")))
     registry = src.customer_devices.select("device_fingerprint").distinct().withColumn(
         "_registered", F.lit(1.0))
-    sold = (src.order_items.select("product_id").join(
-        src.shop_orders.select("order_id").join(src.order_items.select("order_id", "product_id"),
-                                                "order_id").select("product_id"),
-        "product_id", "left_semi").distinct().withColumn("_sold", F.lit(1.0)))
+    sold = sold_product_ids(src).withColumn("_sold", F.lit(1.0))
     f = (r.withColumn("_d", day).join(per_day, ["product_id", "_d"], "left")
          .join(per_customer, "customer_id", "left")
          .join(copies, ["customer_id", "product_id", "review_text"], "left")
@@ -184,7 +182,7 @@ def refund_features(src: Sources) -> DataFrame:
     return f.select(
         "refund_id", "is_flagged",
         _flag(C.col("refund_to_account") != C.col("bank_account")).alias("other_account"),
-        _num(F.col("refund_amount") / F.col("net_amount")).alias("amount_share"),
+        _num(F.try_divide(F.col("refund_amount"), F.col("net_amount"))).alias("amount_share"),
         _num(F.log1p(F.col("refund_amount").cast("double"))).alias("log_amount"),
         *[_flag(F.col("refund_category") == c).alias(f"cat_{c}") for c in categories],
         _num(F.timestamp_diff("HOUR", F.col("created_at"), F.col("processed_at"))).alias("lag"),
