@@ -4,9 +4,10 @@ These are the three table operations every dimension and fact build leans on.
 All of them avoid a single-partition step and survive a key that holds a large
 share of the rows:
 
-* ``dense_key`` numbers rows 1..N in a fixed order with a range shuffle, a
-  per-partition count (one row per partition) and a broadcast of the offsets.
-  A global ``row_number()`` window would run in one task.
+* ``dense_key`` numbers rows 1..N by (bucket, key) where the bucket is a pure
+  function of the key: a shuffle by bucket, a count per bucket and a
+  broadcast of the bucket offsets.  A global ``row_number()`` window would
+  run in one task.
 * ``keep_first`` picks one whole row per key with an aggregate over a struct,
   which Spark combines map-side, so a hot key never lands in one task whole.
 * ``lookup`` attaches a dimension key with a left join, optionally treating
@@ -20,35 +21,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id = partition index << 33 | row position
+# Number of numbering buckets.  A bucket is a pure function of the key, so it
+# does not depend on partitioning, task retries or shuffle order.
+BUCKETS = 1 << 16
+_SEP = "\x1f"    # separates key parts in the text a bucket is hashed from
+_NULL = "\x00"   # stands for a NULL key part in that text
 
 
 def _sort_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def dense_key(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """Add ``key`` = 1..N following ``order`` (ascending, NULLs last).
+def key_text(cols: Sequence[str]) -> Column:
+    """Canonical text of a (possibly composite) key: parts joined by U+001F, NULL as U+0000."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in cols]
+    return parts[0] if len(parts) == 1 else F.concat_ws(_SEP, *parts)
 
-    ``order`` should identify a row; with ties the numbering is still dense and
-    unique but tied rows may swap numbers between runs.  Cost: one range
-    shuffle of ``df`` plus an aggregate of one row per partition.  Both branches
-    read the same range exchange, so the counts and the positions agree.
+
+def integer_bucket(c: str, buckets: int = BUCKETS) -> Column:
+    """Bucket of an integer key: ``key mod buckets``; NULL keys go to the last bucket."""
+    return F.coalesce(F.pmod(F.col(c), F.lit(buckets)), F.lit(buckets)).cast("int")
+
+
+def text_bucket(cols: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """Bucket of any key: the first 32 bits of the MD5 of its canonical text, mod ``buckets``."""
+    head = F.conv(F.substring(F.md5(key_text(cols)), 1, 8), 16, 10).cast("long")
+    return F.pmod(head, F.lit(buckets)).cast("int")
+
+
+def dense_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column | None = None) -> DataFrame:
+    """Add ``key`` = 1..N, numbering rows by (bucket, ``order`` ascending, NULLs last).
+
+    ``bucket`` defaults to ``integer_bucket`` of the first order column when
+    it is an integer, else to ``text_bucket`` of all order columns.  Because
+    the bucket is a function of the row alone, the per-bucket counts and the
+    per-bucket positions agree however often either side is recomputed (a
+    lost executor, a re-planned stage).  ``order`` should identify a row;
+    with ties the numbering stays dense and unique, but tied rows may swap
+    numbers between runs.
+
+    Cost: one shuffle of ``df`` by bucket (each task sorts its buckets), an
+    aggregate that reduces to one row per bucket, and a broadcast of at most
+    ``BUCKETS`` offsets.  Buckets of distinct keys are near-uniform, so no
+    task gets more than its share; no single-partition step touches the rows.
     """
-    sort = _sort_cols(order)
-    ranged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), _POS_BITS)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a single-task window here is bounded by the partition count.
+    if bucket is None:
+        first = df.schema[order[0]].dataType.typeName()
+        bucket = (integer_bucket(order[0]) if first in ("long", "integer", "short", "byte")
+                  else text_bucket(order))
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # At most BUCKETS + 1 rows: a single-task window here is bounded by that constant.
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(key, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-            .drop("_part", "_pos", "_offset"))
+    ranked = b.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("_bucket").orderBy(*_sort_cols(order))))
+    return (ranked.join(F.broadcast(offsets), "_bucket")
+            .withColumn(key, (F.col("_offset") + F.col("_rn")).cast("long"))
+            .drop("_bucket", "_rn", "_offset"))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],

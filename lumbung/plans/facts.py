@@ -3,9 +3,8 @@
 ``fact_transactions`` resolves every dimension key on the narrow table that
 carries it (customer, location and device on the order, product on the item,
 payment method on the payment) before the order is multiplied by its items,
-payments and shipments.  The multiplied rows are then range-shuffled once, by
-date and line, which both numbers ``transaction_id`` and clusters the table by
-date for the write.
+payments and shipments.  The multiplied rows are then shuffled once more, by
+an order-id bucket, to number ``transaction_id``.
 """
 
 from __future__ import annotations
@@ -87,10 +86,8 @@ def transaction_rows(src: Sources, dims: Dimensions, orders: DataFrame | None =
         F.col("promo_id").isNotNull().alias("has_promo"), "promo_id", "is_flagged")
 
 
-# Numbering order.  Leading with the date makes the range shuffle that numbers
-# the rows also cluster them by date, so the written fact's Parquet min/max
-# statistics let date-range readers skip files and row groups.
-TRANSACTION_ORDER = ["date_key", "order_id", "order_item_id", "payment_id", "shipment_id"]
+# Numbering order within an order-id bucket; all rows of one order share a bucket.
+TRANSACTION_ORDER = ["order_id", "order_item_id", "payment_id", "shipment_id"]
 
 
 def fact_transactions(src: Sources, dims: Dimensions | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ WITH cands AS (
                  is_flagged NULLS FIRST) AS rn
     FROM cands
 )
-SELECT CAST(row_number() OVER (ORDER BY device_fingerprint) AS BIGINT) AS device_id,
+SELECT CAST(row_number() OVER (ORDER BY (('0x' || substr(md5(COALESCE(CAST(device_fingerprint AS VARCHAR), chr(0))), 1, 8))::BIGINT % 65536), device_fingerprint) AS BIGINT) AS device_id,
        device_fingerprint, device_type, os, browser, ip_address,
        CASE WHEN ip_address IS NULL THEN NULL WHEN length(ip_address) - length(replace(ip_address, '.', '')) >= 3 THEN array_to_string(string_split(ip_address, '.')[1:3], '.') ELSE ip_address END AS ip_prefix,
        is_flagged

@@ -5,7 +5,8 @@ WITH ranked AS (
                                        shipping_lng NULLS FIRST) AS rn
     FROM shop_orders WHERE shipping_city IS NOT NULL
 )
-SELECT CAST(row_number() OVER (ORDER BY shipping_city, shipping_province NULLS LAST) AS BIGINT) AS location_id,
+SELECT CAST(row_number() OVER (ORDER BY (('0x' || substr(md5(concat_ws(chr(31), COALESCE(CAST(shipping_city AS VARCHAR), chr(0)), COALESCE(CAST(shipping_province AS VARCHAR), chr(0)))), 1, 8))::BIGINT % 65536),
+                                        shipping_city, shipping_province NULLS LAST) AS BIGINT) AS location_id,
        shipping_city AS city, shipping_province AS province, CAST(NULL AS VARCHAR) AS postal_code,
        CAST(ROUND(shipping_lat, 6) AS DECIMAL(9,6)) AS latitude,
        CAST(ROUND(shipping_lng, 6) AS DECIMAL(9,6)) AS longitude,

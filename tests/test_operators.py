@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -12,16 +13,29 @@ from lumbung.functions import columns as C
 from lumbung.operators.keys import dense_key, keep_first, lookup
 
 
-def test_dense_key_is_the_rank_of_the_order(spark):
+def _text_bucket(*parts) -> int:
+    text = "\x1f".join("\x00" if p is None else str(p) for p in parts)
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 65536
+
+
+def test_dense_key_numbers_by_bucket_then_key(spark):
     rnd = random.Random(1)
-    # One hot key value holds a third of the rows; NULLs sort last.
+    # One hot key value holds a third of the rows; NULLs sort last within a bucket.
     rows = [(i, rnd.choice([None, "a", "b", "c"]) if i % 3 else "hot") for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, k string")
     got = {r["id"]: r["n"] for r in dense_key(df, "n", ["k", "id"]).collect()}
-    ordered = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[0]))
+    ordered = sorted(rows, key=lambda r: (_text_bucket(r[1], r[0]), r[1] is None, r[1] or "", r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
 
 
+def test_integer_keys_number_by_residue(spark):
+    ids = [5, 65536 + 5, 3, 70000, 2 ** 40 + 1]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r["id"]: r["n"] for r in dense_key(df, "n", ["id"]).collect()}
+    ordered = sorted(ids, key=lambda i: (i % 65536, i))
+    assert got == {i: n + 1 for n, i in enumerate(ordered)}
+
+
 def test_dense_key_does_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v"))
     a = {r["v"]: r["n"] for r in dense_key(df.repartition(3), "n", ["v"]).collect()}
