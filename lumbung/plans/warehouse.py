@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,16 +51,32 @@ def _step(wh: Warehouse, run_id: str, table: str, build) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
+def _steps(wh: Warehouse, run_id: str, builds: dict, workers: int = 8) -> dict[str, DataFrame]:
+    """Run independent steps as concurrent Spark jobs (one thread each submits its job).
+
+    Steps of one group never read each other's output, so running them
+    together only fills the cluster better; a failure in any step fails the
+    group after the others finish, and completed steps stay complete for a
+    resumed run.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, len(builds))) as pool:
+        futures = {name: pool.submit(_step, wh, run_id, name, build)
+                   for name, build in builds.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_tables(spark: SparkSession, src: Sources, wh: Warehouse, run_id: str,
                  calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> dict[str, DataFrame]:
-    """Build (or resume) the ten tables of one run; returns them as read back."""
-    t: dict[str, DataFrame] = {}
-    t["dim_date"] = _step(wh, run_id, "dim_date", lambda: D.dim_date(spark, *calendar))
-    for name in DIMENSIONS[1:]:
-        t[name] = _step(wh, run_id, name, lambda name=name: getattr(D, name)(src))
+    """Build (or resume) the ten tables of one run; returns them as read back.
+
+    Order: calendar and dimensions, then facts (which look keys up in the
+    written dimensions), then the summary.
+    """
+    dim_builds = {"dim_date": lambda: D.dim_date(spark, *calendar)}
+    dim_builds.update({n: (lambda n=n: getattr(D, n)(src)) for n in DIMENSIONS[1:]})
+    t = _steps(wh, run_id, dim_builds)
     dims = FT.Dimensions(src, **{n: t[n] for n in DIMENSIONS[1:]})
-    for name in FACTS:
-        t[name] = _step(wh, run_id, name, lambda name=name: getattr(FT, name)(src, dims))
+    t.update(_steps(wh, run_id, {n: (lambda n=n: getattr(FT, n)(src, dims)) for n in FACTS}))
     t["agg_daily_fraud_summary"] = _step(
         wh, run_id, "agg_daily_fraud_summary",
         lambda: SM.daily_fraud_summary(t["fact_transactions"], t["fact_reviews"],
@@ -67,15 +84,25 @@ def build_tables(spark: SparkSession, src: Sources, wh: Warehouse, run_id: str,
     return t
 
 
-def run_checks(tables: dict[str, DataFrame], src: Sources) -> DataFrame:
-    """All constraint checks of a run as one report of (table_name, rule, violations)."""
+CHECKS = ["not_null", "unique", "foreign_keys", "ranges", "widths"]
+
+
+def check_builds(tables: dict[str, DataFrame], src: Sources) -> dict:
+    """The five constraint checks of a run, each a separate job."""
     sources = {name: src[name] for name in S.SOURCE_SCHEMAS}
-    parts = [
-        Q.check_not_null(tables), Q.check_unique(tables),
-        Q.check_foreign_keys(tables, sources),
-        Q.check_ranges(tables["fact_reviews"], src.product_reviews, src.order_items),
-        Q.check_widths(tables),
-    ]
+    return {
+        "_check_not_null": lambda: Q.check_not_null(tables),
+        "_check_unique": lambda: Q.check_unique(tables),
+        "_check_foreign_keys": lambda: Q.check_foreign_keys(tables, sources),
+        "_check_ranges": lambda: Q.check_ranges(tables["fact_reviews"], src.product_reviews,
+                                                src.order_items),
+        "_check_widths": lambda: Q.check_widths(tables),
+    }
+
+
+def run_checks(tables: dict[str, DataFrame], src: Sources) -> DataFrame:
+    """All constraint checks as one report of (table_name, rule, violations)."""
+    parts = [build() for build in check_builds(tables, src).values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -98,22 +125,36 @@ def warehouse_refresh(spark: SparkSession, src: Sources, root: str, run_id: str
         pending = wh.unpublished_runs()
         run_id = pending[-1] if pending else f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     tables = build_tables(spark, src, wh, run_id, calendar)
-    checks = _step(wh, run_id, "_checks", lambda: run_checks(tables, src))
-    bad = Q.failed_rules(checks)
+    checks = _steps(wh, run_id, check_builds(tables, src))
+    report = checks["_check_not_null"]
+    for name in list(checks)[1:]:
+        report = report.unionByName(checks[name])
+    bad = Q.failed_rules(report)
     if strict and not bad.isEmpty():
         raise QualityError(f"run {run_id} not published: "
                            + "; ".join(f"{r.table_name} {r.rule}={r.violations}"
                                        for r in bad.limit(20).collect()))
-    _step(wh, run_id, "_report_row_counts",
-          lambda: Q.quality_row_counts(spark, {n: tables[n] for n in S.WAREHOUSE_TABLES}))
-    _step(wh, run_id, "_report_metrics",
-          lambda: Q.quality_metrics(tables["fact_transactions"], tables["fact_reviews"],
-                                    tables["fact_refunds"]))
+    _steps(wh, run_id, {
+        "_report_row_counts": lambda: Q.quality_row_counts(
+            spark, {n: tables[n] for n in S.WAREHOUSE_TABLES}),
+        "_report_metrics": lambda: Q.quality_metrics(
+            tables["fact_transactions"], tables["fact_reviews"], tables["fact_refunds"]),
+    })
     wh.publish(run_id)
     counts = spark.read.parquet(wh.table_path(run_id, "_report_row_counts"))
     return counts.select("table_name", "row_count")
 
 
+def check_report(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The constraint-check report of a run (the published one by default)."""
+    wh = Warehouse(spark, root)
+    parts = [wh.read(f"_check_{c}", run_id) for c in CHECKS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def load_warehouse(spark: SparkSession, src: Sources, target: str,
                    calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> DataFrame:
     """Full-refresh load of the calendar, five dimensions and three facts into ``target/<table>``.
@@ -123,15 +164,19 @@ def load_warehouse(spark: SparkSession, src: Sources, target: str,
     written dimensions.  Returns ``(table_name, rows_written)``.
     """
     root = target.rstrip("/")
-    rows = []
-    written: dict[str, DataFrame] = {}
-    for name in DIMENSIONS:
-        df = D.dim_date(spark, *calendar) if name == "dim_date" else getattr(D, name)(src)
-        rows.append((name, overwrite_table(df, f"{root}/{name}")))
-        written[name] = spark.read.parquet(f"{root}/{name}")
-    dims = FT.Dimensions(src, **{n: written[n] for n in DIMENSIONS[1:]})
-    for name in FACTS:
-        rows.append((name, overwrite_table(getattr(FT, name)(src, dims), f"{root}/{name}")))
+
+    def load(name: str, build) -> tuple[str, int]:
+        return name, overwrite_table(build(), f"{root}/{name}")
+
+    def load_all(builds: dict) -> list[tuple[str, int]]:
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return list(pool.map(lambda kv: load(*kv), builds.items()))
+
+    dim_builds = {"dim_date": lambda: D.dim_date(spark, *calendar)}
+    dim_builds.update({n: (lambda n=n: getattr(D, n)(src)) for n in DIMENSIONS[1:]})
+    rows = load_all(dim_builds)
+    dims = FT.Dimensions(src, **{n: spark.read.parquet(f"{root}/{n}") for n in DIMENSIONS[1:]})
+    rows += load_all({n: (lambda n=n: getattr(FT, n)(src, dims)) for n in FACTS})
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
@@ -150,7 +195,13 @@ def stage_extracts(spark: SparkSession, src: Sources, stage_root: str) -> DataFr
     Returns ``(extract_name, row_count)`` with the rows written to each.
     """
     root = stage_root.rstrip("/")
-    rows = [(name, overwrite_table(build(src), f"{root}/{name}")) for name, build in EXTRACTS.items()]
+
+    def stage(item) -> tuple[str, int]:
+        name, build = item
+        return name, overwrite_table(build(src), f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(EXTRACTS)) as pool:
+        rows = list(pool.map(stage, EXTRACTS.items()))
     return spark.createDataFrame(rows, "extract_name string, row_count bigint")
 
 
