@@ -355,3 +355,15 @@ def stream_refund_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
         sink_dir, ckpt)
     q.awaitTermination()
     return spark.read.parquet(sink_dir)
+
+
+def promo_discount_overrun(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.promo_discount_overrun(_src(spark, folder))
+
+
+def rating_distortion(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.rating_distortion(_src(spark, folder))
+
+
+def fraud_rate_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
+    return fraud_rates.fraud_rate_by_device_type(_src(spark, folder))

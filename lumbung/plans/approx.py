@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 from lumbung.sources.tables import Sources
 
 
-def approx_customers_per_device(src: Sources, lg_config_k: int = 12) -> DataFrame:
-    """Orders and estimated distinct customers per fingerprint (relative error ~1.6% at k=12)."""
+def approx_customers_per_device(src: Sources, lg_config_k: int = 14) -> DataFrame:
+    """Orders and estimated distinct customers per fingerprint.
+
+    Groups below a few hundred customers are counted from the sketch's exact
+    coupon list; larger ones have a relative standard error of about 0.8%
+    (lg_config_k = 14), so the 5% bound is over six standard errors.
+    """
     o = src.shop_orders.where(F.col("device_fingerprint").isNotNull()
                               & F.col("customer_id").isNotNull())
     out = o.groupBy("device_fingerprint").agg(

@@ -153,3 +153,19 @@ def flag_consistency(src: Sources) -> DataFrame:
     out = joined.select("order_flag", *flags, "net_amount")
     return out.groupBy("order_flag", "payment_flag", "shipment_flag", "refund_flag").agg(
         F.count(F.lit(1)).alias("orders"), C.sum_or_zero("net_amount").alias("net_amount"))
+
+
+def fraud_rate_by_device_type(src: Sources) -> DataFrame:
+    """Orders per type of the device that placed them (NULL: no or unknown device).
+
+    The device type is the one the device dimension chose for the order's
+    fingerprint; orders are first aggregated per fingerprint, so a widely
+    shared device is one row before the join.
+    """
+    from lumbung.plans.dimensions import dim_device
+
+    per_fp = src.shop_orders.groupBy("device_fingerprint").agg(*_order_measures())
+    devices = dim_device(src).select("device_fingerprint", "device_type")
+    joined = per_fp.join(devices, "device_fingerprint", "left")
+    out = joined.groupBy("device_type").agg(*_reaggregate())
+    return _with_rate(out)

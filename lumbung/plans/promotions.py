@@ -6,7 +6,9 @@ every count here is over distinct usages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
@@ -86,3 +88,37 @@ def promo_outside_window(src: Sources) -> DataFrame:
     outside = (F.col("order_date") < F.col("valid_from")) | (F.col("order_date") > F.col("valid_until"))
     return joined.where(outside).select("order_id", "promo_id", "order_date", "valid_from",
                                         "valid_until", "discount_amount", "is_flagged")
+
+
+def allowed_discount(total: Column, discount_type: Column, value: Column, max_discount: Column,
+                     min_purchase: Column) -> Column:
+    """The discount a promo allows on an order total; NULL for an unknown discount type.
+
+    Below ``min_purchase`` nothing is allowed.  A percentage promo allows
+    ``total * value / 100`` rounded half up to cents, a fixed one ``value``;
+    either is capped by ``max_discount`` when that is set.
+    """
+    raw = (F.when(discount_type == "percentage",
+                  F.round(total * value * F.lit(Decimal("0.01")), 2))
+           .when(discount_type == "fixed", value))
+    capped = F.when(max_discount.isNull(), raw).otherwise(F.least(raw, max_discount))
+    below = min_purchase.isNotNull() & (total < min_purchase)
+    return F.when(below & raw.isNotNull(), F.lit(Decimal("0"))).otherwise(capped).cast("decimal(25,2)")
+
+
+def promo_discount_overrun(src: Sources) -> DataFrame:
+    """Orders whose discount is larger than their promo code allows."""
+    promos = F.broadcast(src.promo_codes.select("promo_id", "discount_type", "discount_value",
+                                                "max_discount", "min_purchase"))
+    orders = src.shop_orders.where(F.col("promo_id").isNotNull()).select(
+        "order_id", "promo_id", "total_amount", "discount_amount", "is_flagged")
+    j = orders.join(promos, "promo_id").withColumn(
+        "allowed_discount", allowed_discount(F.col("total_amount"), F.col("discount_type"),
+                                             F.col("discount_value"), F.col("max_discount"),
+                                             F.col("min_purchase")))
+    given = F.coalesce("discount_amount", F.lit(0))
+    return (j.where(given > F.col("allowed_discount"))
+            .select("order_id", "promo_id", "discount_type", "total_amount", "discount_amount",
+                    "allowed_discount",
+                    (given - F.col("allowed_discount")).cast("decimal(25,2)").alias("excess"),
+                    "is_flagged"))

@@ -41,3 +41,23 @@ def duplicate_reviews(src: Sources) -> DataFrame:
         C.count_true("is_flagged").alias("flagged_copies"),
         F.min("reviewed_at").alias("first_at"), F.max("reviewed_at").alias("last_at"))
     return out.where(F.col("copies") >= 2)
+
+
+def rating_distortion(src: Sources) -> DataFrame:
+    """Per product: mean rating over all reviews against the mean without flagged reviews.
+
+    A large positive or negative distortion means flagged (fake) reviews move
+    the product's displayed rating.  Means are exact decimals rounded half up
+    to 4 places; NULL when a product has no unflagged review.
+    """
+    r = src.product_reviews.where(F.col("product_id").isNotNull())
+    clean = ~C.is_true("is_flagged")
+    per = r.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"), C.count_true("is_flagged").alias("flagged_reviews"),
+        F.sum("rating").alias("_sum"), F.sum(F.when(clean, F.col("rating"))).alias("_clean_sum"),
+        F.count_if(clean).alias("_clean_n"))
+    avg_all = C.round_ratio("_sum", "reviews", 4, "decimal(10,4)")
+    avg_clean = C.round_ratio("_clean_sum", "_clean_n", 4, "decimal(10,4)")
+    return per.select("product_id", "reviews", "flagged_reviews", avg_all.alias("avg_rating"),
+                      avg_clean.alias("avg_rating_unflagged"),
+                      (avg_all - avg_clean).cast("decimal(10,4)").alias("distortion"))
