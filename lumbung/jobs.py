@@ -367,3 +367,27 @@ def rating_distortion(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_rates.fraud_rate_by_device_type(_src(spark, folder))
+
+
+def scan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.customers_extract(_src(spark, folder))
+
+
+def scan_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.devices_extract(_src(spark, folder))
+
+
+def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.reviews_extract(_src(spark, folder))
+
+
+def join_category_parent(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.category_names(_src(spark, folder))
+
+
+def ghost_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.ghost_orders(_src(spark, folder))
+
+
+def union_device_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.device_sightings(_src(spark, folder))

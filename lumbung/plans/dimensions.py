@@ -168,3 +168,24 @@ def upsert_devices(existing: DataFrame, devices: DataFrame, orders: DataFrame,
     added = dense_key(new, "_n", ["device_fingerprint"]).withColumn(
         "device_id", (F.col("_n") + F.lit(int(top))).cast("long"))
     return existing.select(*DIM_DEVICE_COLUMNS).unionByName(added.select(*DIM_DEVICE_COLUMNS))
+
+
+def device_sightings(src: Sources) -> DataFrame:
+    """Every row that names a device: registry rows, orders and reviews with a fingerprint.
+
+    Order rows carry only an IP address and review rows nothing beyond the
+    fingerprint; neither is flagged here.  ``source_id`` is the row's own id.
+    """
+    null_s = F.lit(None).cast("string")
+    reg = src.customer_devices.select(
+        "device_fingerprint", "device_type", "os", "browser", "ip_address", "is_flagged",
+        F.lit("registry").alias("source"), F.col("device_id").alias("source_id"))
+    orders = src.shop_orders.where(F.col("device_fingerprint").isNotNull()).select(
+        "device_fingerprint", null_s.alias("device_type"), null_s.alias("os"),
+        null_s.alias("browser"), "ip_address", F.lit(False).alias("is_flagged"),
+        F.lit("order").alias("source"), F.col("order_id").alias("source_id"))
+    reviews = src.product_reviews.where(F.col("device_fingerprint").isNotNull()).select(
+        "device_fingerprint", null_s.alias("device_type"), null_s.alias("os"),
+        null_s.alias("browser"), null_s.alias("ip_address"), F.lit(False).alias("is_flagged"),
+        F.lit("review").alias("source"), F.col("review_id").alias("source_id"))
+    return reg.unionByName(orders).unionByName(reviews)

@@ -152,3 +152,11 @@ def merge_fact_transactions(existing: DataFrame, batch_orders: DataFrame, src: S
         "transaction_id", (F.col("_n") + F.lit(int(top))).cast("long"))
     return kept.select(*FACT_TRANSACTION_COLUMNS).unionByName(
         numbered.select(*FACT_TRANSACTION_COLUMNS))
+
+
+def ghost_orders(src: Sources) -> DataFrame:
+    """Orders with no order lines; the transaction fact gives each one a single line."""
+    items = src.order_items.select("order_id").where(F.col("order_id").isNotNull())
+    return (src.shop_orders.join(items, "order_id", "left_anti")
+            .select("order_id", "customer_id", "order_date", "total_amount", "net_amount",
+                    "is_flagged"))
