@@ -21,8 +21,8 @@ def _per_customer_refunds(src: Sources) -> DataFrame:
 def frequent_refunders_top_k(src: Sources, k: int = 100) -> DataFrame:
     """The ``k`` customers with the most refunds (then the largest amount, then smallest id).
 
-    ``orderBy(...).limit(k)`` plans as a per-partition top-k merged on the
-    driver side of the plan, so only ``k`` rows per partition move.
+    ``orderBy(...).limit(k)`` plans as a top-k per partition followed by one
+    merge of those candidates, so only ``k`` rows per partition move.
     """
     order = [F.col("refunds").desc(), F.col("refund_amount").desc(), F.col("customer_id").asc()]
     top = _per_customer_refunds(src).orderBy(*order).limit(k)
