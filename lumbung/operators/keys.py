@@ -5,8 +5,8 @@ All of them avoid a single-partition step and survive a key that holds a large
 share of the rows:
 
 * ``dense_key`` numbers rows 1..N by (bucket, key) where the bucket is a pure
-  function of the key: a shuffle by bucket, a count per bucket and a
-  broadcast of the bucket offsets.  A global ``row_number()`` window would
+  function of the key (an MD5 prefix): a shuffle by bucket, a count per
+  bucket and a broadcast of the bucket offsets.  A global ``row_number()`` window would
   run in one task.
 * ``keep_first`` picks one whole row per key with an aggregate over a struct,
   which Spark combines map-side, so a hot key never lands in one task whole.
@@ -38,13 +38,13 @@ def key_text(cols: Sequence[str]) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws(_SEP, *parts)
 
 
-def integer_bucket(c: str, buckets: int = BUCKETS) -> Column:
-    """Bucket of an integer key: ``key mod buckets``; NULL keys go to the last bucket."""
-    return F.coalesce(F.pmod(F.col(c), F.lit(buckets)), F.lit(buckets)).cast("int")
-
-
 def text_bucket(cols: Sequence[str], buckets: int = BUCKETS) -> Column:
-    """Bucket of any key: the first 32 bits of the MD5 of its canonical text, mod ``buckets``."""
+    """Bucket of any key: the first 32 bits of the MD5 of its canonical text, mod ``buckets``.
+
+    A hash rather than ``id mod buckets`` keeps buckets even for ids issued
+    with a stride (sharded id generators), and spreads one large order's
+    lines when the key includes the line ids.
+    """
     head = F.conv(F.substring(F.md5(key_text(cols)), 1, 8), 16, 10).cast("long")
     return F.pmod(head, F.lit(buckets)).cast("int")
 
@@ -52,8 +52,7 @@ def text_bucket(cols: Sequence[str], buckets: int = BUCKETS) -> Column:
 def dense_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column | None = None) -> DataFrame:
     """Add ``key`` = 1..N, numbering rows by (bucket, ``order`` ascending, NULLs last).
 
-    ``bucket`` defaults to ``integer_bucket`` of the first order column when
-    it is an integer, else to ``text_bucket`` of all order columns.  Because
+    ``bucket`` defaults to ``text_bucket`` of all order columns.  Because
     the bucket is a function of the row alone, the per-bucket counts and the
     per-bucket positions agree however often either side is recomputed (a
     lost executor, a re-planned stage).  ``order`` should identify a row;
@@ -66,9 +65,7 @@ def dense_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column | No
     task gets more than its share; no single-partition step touches the rows.
     """
     if bucket is None:
-        first = df.schema[order[0]].dataType.typeName()
-        bucket = (integer_bucket(order[0]) if first in ("long", "integer", "short", "byte")
-                  else text_bucket(order))
+        bucket = text_bucket(order)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most BUCKETS + 1 rows: a single-task window here is bounded by that constant.

@@ -4,7 +4,7 @@
 carries it (customer, location and device on the order, product on the item,
 payment method on the payment) before the order is multiplied by its items,
 payments and shipments.  The multiplied rows are then shuffled once more, by
-an order-id bucket, to number ``transaction_id``.
+a hash bucket of the line key, to number ``transaction_id``.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def transaction_rows(src: Sources, dims: Dimensions, orders: DataFrame | None =
         F.col("promo_id").isNotNull().alias("has_promo"), "promo_id", "is_flagged")
 
 
-# Numbering order within an order-id bucket; all rows of one order share a bucket.
+# Line key: numbering buckets hash all four ids, so a very large order's lines spread.
 TRANSACTION_ORDER = ["order_id", "order_item_id", "payment_id", "shipment_id"]
 
 

@@ -5,7 +5,7 @@ WITH sold AS (
     SELECT c.category_id, c.category_name, COALESCE(p.category_name, c.category_name) AS parent_category
     FROM categories c LEFT JOIN categories p ON c.parent_category_id = p.category_id
 )
-SELECT CAST(row_number() OVER (ORDER BY COALESCE((((s.product_id) % 65536) + 65536) % 65536, 65536), s.product_id) AS BIGINT) AS product_id,
+SELECT CAST(row_number() OVER (ORDER BY (('0x' || substr(md5(COALESCE(CAST(s.product_id AS VARCHAR), chr(0))), 1, 8))::BIGINT % 65536), s.product_id) AS BIGINT) AS product_id,
        s.product_id AS source_product_id, pr.product_name, cats.category_name,
        cats.parent_category AS subcategory_name, pr.base_price, TRUE AS is_active
 FROM sold s

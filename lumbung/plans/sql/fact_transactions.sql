@@ -30,7 +30,7 @@ WITH ord AS (
     LEFT JOIN pay ON pay.order_id = ord.order_id
     LEFT JOIN shipments sh ON sh.order_id = ord.order_id
 )
-SELECT CAST(row_number() OVER (ORDER BY COALESCE((((order_id) % 65536) + 65536) % 65536, 65536), order_id, order_item_id NULLS LAST, payment_id NULLS LAST,
+SELECT CAST(row_number() OVER (ORDER BY (('0x' || substr(md5(concat_ws(chr(31), COALESCE(CAST(order_id AS VARCHAR), chr(0)), COALESCE(CAST(order_item_id AS VARCHAR), chr(0)), COALESCE(CAST(payment_id AS VARCHAR), chr(0)), COALESCE(CAST(shipment_id AS VARCHAR), chr(0)))), 1, 8))::BIGINT % 65536), order_id, order_item_id NULLS LAST, payment_id NULLS LAST,
                                         shipment_id NULLS LAST) AS BIGINT) AS transaction_id,
        order_id, customer_key, product_key, date_key, location_key, payment_key, device_key, quantity,
        unit_price, total_amount, discount_amount, shipping_cost, net_amount, has_promo, promo_id, is_flagged

@@ -28,11 +28,14 @@ def test_dense_key_numbers_by_bucket_then_key(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
 
 
-def test_integer_keys_number_by_residue(spark):
-    ids = [5, 65536 + 5, 3, 70000, 2 ** 40 + 1]
-    df = spark.createDataFrame([(i,) for i in ids], "id long")
+def test_strided_ids_spread_over_buckets(spark):
+    # Ids issued with a stride of 65536 (as a sharded generator might) must not share a bucket.
+    df = spark.range(0, 2000).select((F.col("id") * 65536 + 7).alias("id"))
+    from lumbung.operators.keys import text_bucket
+    assert df.select(text_bucket(["id"]).alias("b")).distinct().count() > 1900
     got = {r["id"]: r["n"] for r in dense_key(df, "n", ["id"]).collect()}
-    ordered = sorted(ids, key=lambda i: (i % 65536, i))
+    ids = [i * 65536 + 7 for i in range(2000)]
+    ordered = sorted(ids, key=lambda i: (_text_bucket(i), i))
     assert got == {i: n + 1 for n, i in enumerate(ordered)}
 
 
