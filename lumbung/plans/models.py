@@ -50,7 +50,7 @@ def train_and_score(features: DataFrame, id_col: str, label_col: str, score_col:
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
+                        stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=5, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(data).withColumn(
         score_col, vector_to_array("probability")[1].cast("double"))
@@ -133,6 +133,8 @@ def review_features(src: Sources) -> DataFrame:
     return f.select(
         "review_id", "is_flagged",
         _num("rating").alias("rating"),
+        _flag(F.col("rating") == 1).alias("one_star"),
+        _flag(F.hour("reviewed_at").isin(20, 21)).alias("evening"),
         _flag(F.col("review_source") == "api_import").alias("api_import"),
         _flag(F.col("review_source") == "web").alias("web"),
         _flag(F.col("is_verified")).alias("verified"),
@@ -149,7 +151,7 @@ def review_features(src: Sources) -> DataFrame:
         F.coalesce("_sold", F.lit(0.0)).alias("product_sold"))
 
 
-REVIEW_FEATURES = ["rating", "api_import", "web", "verified", "text_length", "title_length",
+REVIEW_FEATURES = ["rating", "one_star", "evening", "api_import", "web", "verified", "text_length", "title_length",
                    "has_order", "no_device", "device_registered", "hour", "product_day_reviews",
                    "product_day_low", "customer_reviews", "copies", "product_sold"]
 
@@ -174,8 +176,11 @@ def refund_features(src: Sources) -> DataFrame:
                                               "customer_id"))
                          .groupBy("refund_to_account")
                          .agg(F.count_distinct("customer_id").alias("_acct_customers")))
+    account_refunds = (r.where(F.col("refund_to_account").isNotNull())
+                       .groupBy("refund_to_account").agg(F.count(F.lit(1)).alias("_acct_refunds")))
     pays = src.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_payments"))
     f = (r.join(customers, "customer_id", "left").join(orders, "order_id", "left")
+         .join(account_refunds, "refund_to_account", "left")
          .join(per_customer, "customer_id", "left").join(per_order, "order_id", "left")
          .join(account_customers, "refund_to_account", "left").join(pays, "order_id", "left"))
     categories = ["product_damage", "wrong_item", "not_received", "duplicate", "other"]
@@ -190,6 +195,8 @@ def refund_features(src: Sources) -> DataFrame:
         _num("_cust_refunds").alias("customer_refunds"),
         _num("_order_refunds").alias("order_refunds"),
         _num("_acct_customers").alias("account_customers"),
+        _num("_acct_refunds").alias("account_refunds"),
+        _flag(F.col("refund_to_account").isNull()).alias("no_account"),
         _flag(F.col("_order_customer") != F.col("customer_id")).alias("other_customer"),
         _flag(F.col("_order_flagged")).alias("order_flagged"),
         _num("_payments").alias("payments"))
@@ -197,7 +204,8 @@ def refund_features(src: Sources) -> DataFrame:
 
 REFUND_FEATURES = ["other_account", "amount_share", "log_amount", "cat_product_damage",
                    "cat_wrong_item", "cat_not_received", "cat_duplicate", "cat_other", "lag",
-                   "age", "customer_refunds", "order_refunds", "account_customers",
+                   "age", "customer_refunds", "order_refunds", "account_customers", "account_refunds",
+                   "no_account",
                    "other_customer", "order_flagged", "payments"]
 
 
