@@ -391,3 +391,11 @@ def ghost_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_device_sources(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.device_sightings(_src(spark, folder))
+
+
+def payment_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.payment_failure_bursts(_src(spark, folder))
+
+
+def refund_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.refund_velocity(_src(spark, folder))

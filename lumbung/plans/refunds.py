@@ -95,3 +95,49 @@ def delivery_disputes(src: Sources) -> DataFrame:
     joined = claims.join(delivered, "order_id")
     return joined.select("refund_id", "order_id", "customer_id", "refund_amount",
                          "delivered_shipments", "last_delivered_at", "proofs", "is_flagged")
+
+
+def payment_failure_bursts(src: Sources, min_failed: int = 2) -> DataFrame:
+    """Orders with at least ``min_failed`` failed payment attempts before their first success.
+
+    Attempts are ordered by the payment's ``created_at``; an attempt without a
+    time is not counted as before anything.  One grouped pass over payments.
+    """
+    p = src.payments
+    first_ok = (p.where(F.col("payment_status") == "success").groupBy("order_id")
+                .agg(F.min("created_at").alias("first_success_at")))
+    failed = p.where(F.col("payment_status") == "failed").join(first_ok, "order_id")
+    before = failed.where(F.col("created_at") < F.col("first_success_at"))
+    out = before.groupBy("order_id", "first_success_at").agg(
+        F.count(F.lit(1)).alias("failed_before_success"),
+        F.count_distinct("payment_method").cast("long").alias("methods_tried"),
+        F.min("created_at").alias("first_failed_at"))
+    orders = src.shop_orders.select("order_id", "customer_id", "net_amount", "is_flagged")
+    return (out.where(F.col("failed_before_success") >= min_failed).join(orders, "order_id")
+            .select("order_id", "customer_id", "failed_before_success", "methods_tried",
+                    "first_failed_at", "first_success_at",
+                    F.timestamp_diff("SECOND", F.col("first_failed_at"), F.col("first_success_at"))
+                    .cast("long").alias("seconds_to_success"),
+                    "net_amount", "is_flagged"))
+
+
+def refund_velocity(src: Sources, factor: int = 2, min_refunds: int = 2) -> DataFrame:
+    """Customer-months whose refund requests exceed ``factor`` times the customer's earlier monthly mean.
+
+    Requests are counted per (customer, calendar month of ``created_at``);
+    the comparison is exact in integers: refunds * prior_months > factor *
+    prior_refunds.  The window runs over one row per customer-month, so even
+    the customer with the most refunds has a partition bounded by the calendar.
+    """
+    r = src.refund_records.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    monthly = r.groupBy("customer_id", F.trunc("created_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("refunds"), C.sum_or_zero("refund_amount").alias("refund_amount"))
+    w = (Window.partitionBy("customer_id").orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    hist = monthly.select("*", F.count(F.lit(1)).over(w).alias("prior_months"),
+                          F.coalesce(F.sum("refunds").over(w), F.lit(0)).cast("long")
+                          .alias("prior_refunds"))
+    rising = ((F.col("prior_months") >= 1) & (F.col("refunds") >= min_refunds)
+              & (F.col("refunds") * F.col("prior_months") > F.col("prior_refunds") * factor))
+    return hist.where(rising).select("customer_id", "month", "refunds", "refund_amount",
+                                     F.col("prior_months").cast("long"), "prior_refunds")
