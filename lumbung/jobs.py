@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, linking, models
 from lumbung.plans import promotions, quality, refunds, reviews, summary, warehouse
+from lumbung.schemas import SOURCE_SCHEMAS
 from lumbung.sources.tables import Sources, fresh_dir
 from lumbung.streaming import jobs as streaming
 
@@ -127,7 +128,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     src, t = _built_tables(spark, folder)
-    return quality.check_foreign_keys(t, {n: src[n] for n in src_tables()})
+    return quality.check_foreign_keys(t, {n: src[n] for n in SOURCE_SCHEMAS})
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,11 +149,6 @@ def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_metrics(t["fact_transactions"], t["fact_reviews"], t["fact_refunds"])
 
 
-def src_tables() -> list[str]:
-    from lumbung.schemas import SOURCE_SCHEMAS
-    return list(SOURCE_SCHEMAS)
-
-
 # Fraud analyses.
 def suspicious_pricing(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.suspicious_pricing(_src(spark, folder))
