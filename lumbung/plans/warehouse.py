@@ -213,3 +213,18 @@ def published_row_counts(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return wh.read("_report_row_counts").select("table_name", "row_count").where(
         F.col("table_name").isin(S.WAREHOUSE_TABLES))
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the published run's ten tables as temporary views for ``spark.sql``.
+
+    The views point at the run that is published now; call again after the
+    next publish to move them to the new run.
+    """
+    wh = Warehouse(spark, root)
+    run_id = wh.current_run()
+    if run_id is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    for table in S.WAREHOUSE_TABLES:
+        wh.read(table, run_id).createOrReplaceTempView(table)
+    return list(S.WAREHOUSE_TABLES)

@@ -89,3 +89,14 @@ def test_stage_extracts(spark, sf0001):
     assert got["refunds"] == jobs.extract_refunds(spark, sf0001).count()
     staged = W.read_staged(spark, stage, "reviews")
     assert staged.exceptAll(src.product_reviews).count() == 0
+
+
+def test_published_tables_as_views(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    W.warehouse_refresh(spark, Sources(spark, sf0001), root)
+    W.register_views(spark, root)
+    n = spark.sql("SELECT COUNT(*) FROM fact_transactions f JOIN dim_date d ON d.date_id = f.date_key"
+                  ).first()[0]
+    assert 0 < n <= jobs.fact_transactions(spark, sf0001).count()
+    report = W.check_report(spark, root)
+    assert report.where("rule = 'unique:transaction_id'").first()["violations"] == 0
