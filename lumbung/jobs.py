@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, linking, models
 from lumbung.plans import promotions, quality, refunds, reviews, summary, warehouse
 from lumbung.schemas import SOURCE_SCHEMAS
+from lumbung.sources.sinks import Warehouse
 from lumbung.sources.tables import Sources, fresh_dir
 from lumbung.streaming import jobs as streaming
 
@@ -106,16 +107,14 @@ def stage_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality checks and the post-load report, over the tables built from the source.
 def _built_tables(spark: SparkSession, folder: str) -> tuple[Sources, dict[str, DataFrame]]:
+    """Build the ten warehouse tables once into a fresh folder and return them read back.
+
+    Every check touches several tables that share dimensions; building them
+    inside one plan would recompute each dimension wherever it is used.
+    """
     src = _src(spark, folder)
-    dims = facts.Dimensions(src)
-    t = {n: getattr(dims, n) for n in warehouse.DIMENSIONS[1:]}
-    t["dim_date"] = dimensions.dim_date(spark)
-    for n in warehouse.FACTS:
-        t[n] = getattr(facts, n)(src, dims)
-    t["agg_daily_fraud_summary"] = summary.daily_fraud_summary(
-        t["fact_transactions"], t["fact_reviews"], t["fact_refunds"], t["dim_location"],
-        t["dim_customer"])
-    return src, t
+    wh = Warehouse(spark, fresh_dir(spark, "checked"))
+    return src, warehouse.build_tables(spark, src, wh, "build")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
