@@ -28,7 +28,7 @@ class Sources:
     """Lazy accessor for the source tables of one folder: ``src.shop_orders`` etc.
 
     Tables may also be supplied directly (``overrides``), which is how a job is
-    run over a batch or a stand-in table instead of files.
+    run over a batch of new rows or a table built in memory instead of files.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
