@@ -1,16 +1,13 @@
-"""Connected components over a bipartite node--token graph.
-
-Nodes (customers) that share a token (a device, a bank account) are linked.
-Instead of emitting every pair of nodes that share a token -- quadratic in the
-size of a widely shared token -- the graph is kept bipartite: each round gives
-every token the smallest label of its nodes, then every node the smallest
-label of its tokens, then shortens label chains by one pointer jump.  Both
-min-aggregates combine map-side, so a token shared by a third of all nodes
-costs one partial aggregate per task, not one task holding them all.
-
-Labels only ever decrease, so the loop stops at the fixed point: every node
-labelled with the smallest node id of its component.  Lineage is cut with a
-reliable ``checkpoint()`` every few rounds (into ``spark.checkpoint.dir``).
+"""Connected components of large graphs, whatever their shape.
+
+Each round re-hangs every link on smaller nodes (alternating "large star" and
+"small star" steps): first all larger neighbours of a node are linked to its
+smallest neighbour, then all smaller ones.  Long chains fold up in a number of
+rounds that grows with the logarithm of their length, and the loop ends when a
+round changes nothing: every node then hangs on the smallest node of its
+component.  The minimum of a node's neighbours combines map-side and the joins
+may be split by adaptive execution, so a node with very many links does not
+gather in one task.
 """
 
 from __future__ import annotations
@@ -21,33 +18,38 @@ from pyspark.sql import functions as F
 from lumbung.sources.tables import work_dir
 
 
-def connected_components(edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def component_roots(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``links(a, b)`` -> ``(node, root)``: each linked node with the smallest node it can reach.
+
+    The root itself has no row, nor has a node without a link to another one.
+    """
+    work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
+    hung = (links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+            .where("high > low").distinct().checkpoint())
+    before = None
+    while (now := hung.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        # Large star: what is above a node goes to the smallest neighbour of that node (or to the node itself).
+        least = hung.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+        hung = hung.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+        # Small star: what is below a node, and the node, go to the smallest node below it.
+        least = hung.groupBy("high").agg(F.min("low").alias("least"))
+        below = hung.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        hung = below.union(least.select("high", F.col("least").alias("low"))).distinct().checkpoint()
+    return hung.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """``edges(node, token)`` -> ``(node, component)`` with component = smallest node id.
 
-    Nodes without any edge do not appear.  Raises if the fixed point is not
-    reached within ``max_rounds``.
+    Nodes that share a token are linked to the smallest of them, not to each
+    other, so a widely shared token costs one link per node.  Nodes without any
+    edge do not appear.
     """
-    spark = edges.sparkSession
-    work_dir(spark)  # makes sure a checkpoint folder is set
-    e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct()
-    e = e.checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for rnd in range(1, max_rounds + 1):
-        token_min = (e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl")))
-        node_min = (e.join(token_min, "t").groupBy("n").agg(F.min("tl").alias("nl")))
-        # Pointer jump: take the label of the node named by the new label.
-        jumped = (node_min.join(labels.select(F.col("n").alias("nl"), F.col("label").alias("jl")),
-                                "nl", "left")
-                  .select("n", F.least("nl", F.coalesce("jl", "nl")).alias("label")))
-        if rnd % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        changed = (jumped.join(labels.select("n", F.col("label").alias("old")), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    work_dir(edges.sparkSession)
+    pairs = edges.select(F.col(node).alias("node"), F.col(token).alias("token")).distinct()
+    least = pairs.groupBy("token").agg(F.min("node").alias("least"))
+    links = pairs.join(least, "token").select("node", "least").checkpoint()
+    roots = component_roots(links, "node", "least")
+    return (links.select("node").distinct().join(roots, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("root", "node").alias("component")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pandas as pd
 import pyspark.sql.functions as F
@@ -36,12 +37,20 @@ def union_find_components(edges):
     return {node: min(g) for g in groups.values() for node in g}
 
 
-def test_long_chain_reaches_fixed_point(spark):
-    # Customers 0..199 linked in a path through made-up tokens: a worst case for label spreading.
-    edges = [(i, f"t{i}") for i in range(200)] + [(i + 1, f"t{i}") for i in range(199)]
+def test_long_shuffled_chain_reaches_fixed_point(spark):
+    # Customers in one path of 5,000 through made-up tokens, numbered at random.
+    ids = random.Random(5).sample(range(5000), 5000)
+    edges = [(n, f"t{i}") for i, n in enumerate(ids)] + [(n, f"t{i - 1}") for i, n in enumerate(ids) if i]
     df = spark.createDataFrame(edges, "node long, token string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
-    assert got == {i: 0 for i in range(200)}
+    assert got == dict.fromkeys(ids, 0)
+
+
+def test_random_graph_matches_union_find(spark):
+    pick = random.Random(6)
+    edges = [(pick.randrange(600), f"t{pick.randrange(450)}") for _ in range(700)]
+    df = spark.createDataFrame(edges, "node long, token string")
+    assert {r["node"]: r["component"] for r in connected_components(df).collect()} == union_find_components(edges)
 
 
 def test_fraud_rings_match_union_find(spark, sf001):
