@@ -1,6 +1,6 @@
 """Judge and clean web texts line by line, with Spark's own functions only.
 
-A line fails if it is shouting, spattered with symbols, a row of navigation
+A line fails if it is shouting, stuttering, spattered with symbols, a row of navigation
 links, boilerplate, or a repeat of an earlier line.  Failing lines are removed,
 and a document that loses too large a part of its text is rejected, as is one
 that is very short or repeats itself.
@@ -42,8 +42,9 @@ def fails(line: Column) -> Column:
     shouts = F.length(line) - F.length(without(line, "!"))
     bars = F.length(line) - F.length(without(line, "|"))
     words = F.size(F.split(F.trim(line), " +"))
+    stutters = F.regexp_count(line, F.lit(r"(?<!\S)(\S+) (?=\1(?!\S))"))
     return ((marks * 10 > letters) | ((capitals * 2 > letters) & (words >= 4)) | (shouts * 3 > words) & (words >= 4)
-            | (bars >= 3) | ((words <= 12) & line.rlike(BOILERPLATE)))
+            | (bars >= 3) | (stutters * 4 > words) | ((words <= 12) & line.rlike(BOILERPLATE)))
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:

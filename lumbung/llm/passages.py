@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lumbung.llm.runs import (MULTIPLIER, SLICE, batch_runs, chosen, compare, covered, mixed, repeated_keys, rolling_hashes,
-                              sent_rows, text_bytes, with_removals)
+from lumbung.llm.runs import (MULTIPLIER, SLICE, batch_runs, chosen, compare, covered, cuts_by_text, mixed, repeated_keys,
+                              rolling_hashes, sent_rows, text_bytes, with_removals)
 from lumbung.llm.texts import given_id, keyed_texts, slices
 
 WINDOW = 20
@@ -53,27 +53,38 @@ def run_batches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
         of_run = np.repeat(runs.start - before, runs.count) + np.arange(runs.count.sum())
         content = np.add.reduceat(mixed(hashes[of_run]), before)
         leaders, sent = sent_rows(batch, runs, row, bounds, content, window)
-        lists = [hashes[a:a + n].view(np.int64) for a, n in zip(runs.start[leaders], runs.count[leaders])]
-        lists = pa.array(lists + [None] * (len(sent[0]) - len(lists)), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([*sent, lists], ["key", "doc", "crc", "begin", "end", "whole", "hashes"])
+        raw = hashes.tobytes()
+        content = [raw[8 * a:8 * (a + n)] for a, n in zip(runs.start[leaders].tolist(), runs.count[leaders].tolist())]
+        content = pa.array(content + [None] * (len(sent[0]) - len(leaders)), pa.binary())
+        yield pa.RecordBatch.from_arrays([*map(pa.array, sent), content], ["key", "doc", "crc", "begin", "end", "hashes"])
 
 
 def later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Spans of the windows that occurred before among those with the same anchor."""
-    key, last, seen = None, None, set()
+    """Spans of the windows that occurred before among those with the same anchor.
+
+    Most runs with an anchor are equal; single windows are compared only from
+    the second different run on.
+    """
+    single = lambda run: [run[i:i + 8] for i in range(0, len(run), 8)]
+    key, last, runs, windows = None, None, set(), set()
     for batch in batches:
         found = []
-        for this, doc, crc, begin, end, whole, hashes in zip(*(column.to_pylist() for column in batch.columns)):
+        for this, doc, crc, begin, end, run in zip(*(column.to_pylist() for column in batch.columns)):
             if this != key:
-                key, last, seen = this, None, set()
+                key, last, runs, windows = this, None, set(), set()
             if (doc, crc, begin) == last:
                 continue  # the same row of the table again
             last = doc, crc, begin
-            if whole or seen.issuperset(hashes):
+            if run is None or run in runs:
                 found.append((doc, crc, begin, end))
-            elif not seen.isdisjoint(hashes):
-                found += [(doc, crc, at, at + window) for at, h in enumerate(hashes, begin) if h in seen]
-            seen.update(hashes or ())
+                continue
+            if runs:
+                if not windows:
+                    windows.update(*map(single, runs))
+                new = single(run)
+                found += [(doc, crc, at, at + window) for at, h in enumerate(new, begin) if h in windows]
+                windows.update(new)
+            runs.add(run)
         columns = zip(*found) if found else [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "crc", "begin", "end"])
 
@@ -81,10 +92,13 @@ def later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
-        for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-            words = text.encode().split()
-            gone = covered([c["begin"] for c in cuts or ()], [c["end"] for c in cuts or ()], len(words))
-            rows.append((len(words), int(gone.sum()), b" ".join(compress(words, ~gone)).decode()))
+        for text, begins, ends in cuts_by_text(batch):
+            words, removed = text.encode().split(), 0
+            size = len(words)
+            if begins is not None:
+                gone = covered(begins, ends, size)
+                words, removed = compress(words, (~gone).tolist()), int(gone.sum())
+            rows.append((size, removed, b" ".join(words).decode()))
         words, removed, kept = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc"), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
@@ -102,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     sizes = {"window": window, "anchor": anchor}
     found = repeated_keys(texts, word_hashes, **sizes).mapInArrow(
         partial(run_batches, **sizes),
-        "key long, doc long, crc long, begin long, end long, whole boolean, hashes array<long>")
+        "key long, doc long, crc long, begin long, end long, hashes binary")
     return (with_removals(texts, compare(found, partial(later_windows, window=window)))
             .mapInArrow(cut_batches, "doc long, n_words long, n_removed long, kept string")
             .select(given_id(), "n_words", "n_removed", "kept"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.texts import slices
+from lumbung.sources.tables import fresh_dir
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(2**31 - 1)
@@ -87,23 +88,25 @@ def batch_runs(batch: pa.RecordBatch, symbols: Callable, window: int, anchor: in
 
 
 def key_batches(batches: Iterator[pa.RecordBatch], symbols: Callable, window: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most=SLICE):
+    for batch in slices(batches, most=SLICE // 16):
         _, _, runs, row = batch_runs(batch, symbols, window, anchor)
-        yield pa.RecordBatch.from_arrays([*batch.select(["doc", "crc"]).take(pa.array(row)).columns,
-                                          pa.array(runs.key.view(np.int64))], ["doc", "crc", "key"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row)), pa.array(runs.key.view(np.int64))], ["doc", "key"])
 
 
 def repeated_keys(texts: DataFrame, symbols: Callable, window: int, anchor: int) -> DataFrame:
     """``texts(doc, crc, text)`` with ``keys``: the anchors of each that occur more than once in the corpus.
 
     ``symbols`` turns a column of texts into numbers.  Keys are counted with
-    partial sums, and Spark may split the join for very common ones.
+    partial sums and written, so that the join has plain input on both sides
+    and Spark can split it for very common keys.
     """
-    keys = texts.mapInArrow(partial(key_batches, symbols=symbols, window=window, anchor=anchor),
-                            "doc long, crc long, key long")
-    repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    found = keys.join(repeated, "key").groupBy("doc", "crc").agg(F.collect_set("key").alias("keys"))
-    return texts.join(found, ["doc", "crc"])
+    keys = texts.select("doc", "text").mapInArrow(
+        partial(key_batches, symbols=symbols, window=window, anchor=anchor), "doc long, key long")
+    folder = fresh_dir(texts.sparkSession, "repeated-keys")
+    keys.groupBy("key").count().where("count > 1").select("key").write.parquet(folder)
+    repeated = texts.sparkSession.read.parquet(folder)
+    found = keys.join(repeated, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    return texts.join(found, "doc")
 
 
 def chosen(runs: Runs, row: np.ndarray, keys: pa.ListArray) -> tuple[Runs, np.ndarray]:
@@ -123,16 +126,23 @@ def spans(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` symbols lie in any of the spans."""
-    change = np.zeros(size + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
 def with_removals(texts: DataFrame, removals: DataFrame) -> DataFrame:
-    """``texts`` with ``cuts``: all removed spans of the document, null without any."""
-    cuts = removals.groupBy("doc", "crc").agg(F.collect_list(F.struct("begin", "end")).alias("cuts"))
-    return texts.join(cuts, ["doc", "crc"], "left")
+    """``texts`` with ``cuts``: the removed spans of all texts with that id, null without any."""
+    cuts = removals.groupBy("doc").agg(F.collect_list(F.struct("crc", "begin", "end")).alias("cuts"))
+    return texts.join(cuts, "doc", "left")
+
+
+def cuts_by_text(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray | None, np.ndarray | None]]:
+    """Each text with the starts and ends of its own cuts, None without any."""
+    cuts = batch.column("cuts")
+    crc, begin, end = (field.to_numpy() for field in cuts.values.flatten())
+    at = cuts.offsets.to_numpy()
+    for text, own, a, b in zip(batch.column("text").to_pylist(), batch.column("crc").to_pylist(), at, at[1:]):
+        mine = a + np.flatnonzero(crc[a:b] == own) if b > a else ()
+        yield (text, begin[mine], end[mine]) if len(mine) else (text, None, None)
 
 
 def text_bytes(column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,13 +154,13 @@ def text_bytes(column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sent_rows(batch: pa.RecordBatch, runs: Runs, row: np.ndarray, bounds: np.ndarray, content: np.ndarray,
-              window: int) -> tuple[np.ndarray, list[pa.Array]]:
-    """What a task sends of its runs: ``(key, doc, crc, begin, end, whole)``, and which of them with their content.
+              window: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The runs to send with their content, and ``(key, doc, crc, begin, end)`` of these and of all known repeats.
 
     ``content`` is a hash of each run's windows.  Of equal runs in a batch only
     the first must be compared with other tasks' runs; the later ones are known
-    to repeat (``whole``), so a passage that very many documents share is sent
-    once a batch.  They are dealt out by a key of their own.
+    to repeat, so a passage that very many documents share is sent once a
+    batch.  Known repeats come last and are dealt out by keys of their own.
     """
     doc, crc = batch.column("doc").to_numpy()[row], batch.column("crc").to_numpy()[row]
     begin = runs.start - bounds[row]
@@ -162,10 +172,8 @@ def sent_rows(batch: pa.RecordBatch, runs: Runs, row: np.ndarray, bounds: np.nda
     # A row of the table that is there twice isn't a copy of itself.
     copy = (doc != doc[leader]) | (crc != crc[leader]) | (begin != begin[leader])
     sent = np.concatenate([np.flatnonzero(leads), np.flatnonzero(copy)])
-    whole = ~leads[sent]
-    key = np.where(whole, mixed(content[sent] + sent.astype(np.uint64)), runs.key[sent]).view(np.int64)
-    return sent[~whole], [pa.array(x) for x in (
-        key, doc[sent], crc[sent], begin[sent], (begin + runs.count + window - 1)[sent], whole)]
+    key = np.where(leads[sent], runs.key[sent], mixed(content[sent] + sent.astype(np.uint64))).view(np.int64)
+    return sent[leads[sent]], [key, doc[sent], crc[sent], begin[sent], (begin + runs.count + window - 1)[sent]]
 
 
 def compare(found: DataFrame, comparer: Callable) -> DataFrame:

@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lumbung.llm.runs import (SLICE, batch_runs, chosen, compare, covered, mixed, repeated_keys, rolling_hashes, sent_rows,
-                              spans, text_bytes, with_removals)
+from lumbung.llm.runs import (SLICE, batch_runs, chosen, compare, covered, cuts_by_text, mixed, repeated_keys,
+                              rolling_hashes, sent_rows, spans, text_bytes, with_removals)
 from lumbung.llm.texts import given_id, keyed_texts, slices, whole_groups
 
 LENGTH = 100
@@ -46,32 +46,38 @@ def stretch_batches(batches: Iterator[pa.RecordBatch], length: int, anchor: int)
         raw = symbols.astype(np.uint8).tobytes()
         stretches = [raw[a:a + n + length - 1] for a, n in zip(runs.start[leaders].tolist(), runs.count[leaders].tolist())]
         shifts = (runs.anchor - runs.start)[leaders]
-        rest = len(sent[0]) - len(leaders)
-        yield pa.RecordBatch.from_arrays(
-            [*sent, pa.array(np.append(shifts, np.zeros(rest, np.int64))), pa.array(stretches + [b""] * rest, pa.binary())],
-            ["key", "doc", "crc", "begin", "end", "whole", "shift", "stretch"])
+        # A stretch has its own length, so one number is left to send: the place of its anchor, or where a known repeat ends.
+        *sent, ends = sent
+        place = np.append(shifts, ends[len(leaders):])
+        stretches = pa.array(stretches + [None] * (len(ends) - len(leaders)), pa.binary())
+        yield pa.RecordBatch.from_arrays([*map(pa.array, [*sent, place]), stretches],
+                                         ["key", "doc", "crc", "begin", "place", "stretch"])
 
 
-def without_copies(batches: Iterator[pa.RecordBatch], copies: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct stretches of each key; whole copies of an earlier one go to ``copies``."""
+def without_copies(batches: Iterator[pa.RecordBatch], copies: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The distinct stretches of each key; the spans of whole copies of an earlier one go to ``copies``."""
     key, last, seen = None, None, set()
     for batch in batches:
-        new, copied = [], []
-        columns = (batch.column(name).to_pylist() for name in ("key", "doc", "crc", "begin", "whole", "stretch"))
-        for at, (this, doc, crc, begin, whole, stretch) in enumerate(zip(*columns)):
+        new = []
+        for at, (this, doc, crc, begin, place, stretch) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
             if this != key:
                 key, last, seen = this, None, set()
-            if (doc, crc, begin) != last:  # else the same row of the table again
-                (copied if whole or stretch in seen else new).append(at)
-                seen.add(stretch)
+            if (doc, crc, begin) == last:
+                continue  # the same row of the table again
             last = doc, crc, begin
-        copies.append(batch.take(pa.array(copied, pa.int64())).select(SPAN_NAMES))
+            if stretch is None:
+                copies.append((doc, crc, begin, place))
+            elif stretch in seen:
+                copies.append((doc, crc, begin, begin + len(stretch)))
+            else:
+                seen.add(stretch)
+                new.append(at)
         yield batch.take(pa.array(new, pa.int64()))
 
 
 def later_strings(table: pa.Table, length: int) -> pa.RecordBatch:
     """Spans of the strings in a table of distinct stretches that occur in an earlier one with the same key."""
-    key, shift = table.column("key").to_numpy(), table.column("shift").to_numpy()
+    key, shift = table.column("key").to_numpy(), table.column("place").to_numpy()
     alone = np.append(True, key[1:] != key[:-1]) & np.append(key[1:] != key[:-1], True)
     table, key, shift = table.filter(pa.array(~alone)), key[~alone], shift[~alone]
     rows = len(key)
@@ -110,22 +116,30 @@ def later_strings(table: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def compare_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    copies: list[pa.RecordBatch] = []
+    copies: list[tuple] = []
     for table in whole_groups(without_copies(batches, copies), "key"):
         yield later_strings(table, length)
-        yield from copies
+        yield span_batch(copies)
         copies.clear()
-    yield from copies
+    yield span_batch(copies)
+
+
+def span_batch(spans: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*spans) if spans else [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], SPAN_NAMES)
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
-        for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-            data = np.frombuffer(text.encode(), np.uint8)
-            gone = covered([c["begin"] for c in cuts or ()], [c["end"] for c in cuts or ()], len(data))
-            pieces = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
-            rows.append((len(data), int(gone.sum()), int(pieces), data[~gone].tobytes()))
+        for text, begins, ends in cuts_by_text(batch):
+            data = text.encode()
+            if begins is None:
+                rows.append((len(data), 0, 0, data))
+                continue
+            gone = covered(begins, ends, len(data))
+            pieces = np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1)
+            rows.append((len(data), int(gone.sum()), int(pieces), np.frombuffer(data, np.uint8)[~gone].tobytes()))
         columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -142,7 +156,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int =
     texts = keyed_texts(docs)
     found = repeated_keys(texts, byte_symbols, length, anchor).mapInArrow(
         partial(stretch_batches, length=length, anchor=anchor),
-        "key long, doc long, crc long, begin long, end long, whole boolean, shift long, stretch binary")
+        "key long, doc long, crc long, begin long, place long, stretch binary")
     return (with_removals(texts, compare(found, partial(compare_batches, length=length)))
             .mapInArrow(cut_batches, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(given_id(), "n_bytes", "n_removed", "n_spans", "kept"))
