@@ -12,6 +12,8 @@ input, e.g. a batch of new rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, linking, models
@@ -289,16 +291,22 @@ def approx_heavy_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_heavy_fingerprints(_src(spark, folder))
 
 
+def _reported(name: str, result: models.ModelResult) -> DataFrame:
+    """The scores; the held-out area under the ROC curve goes to the log."""
+    logging.getLogger(__name__).info("%s: held-out area under the ROC curve %s", name, result.holdout_auc)
+    return result.scores
+
+
 def order_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.order_fraud_model(_src(spark, folder)).scores
+    return _reported("order_fraud_model", models.order_fraud_model(_src(spark, folder)))
 
 
 def review_flag_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.review_flag_model(_src(spark, folder)).scores
+    return _reported("review_flag_model", models.review_flag_model(_src(spark, folder)))
 
 
 def refund_abuse_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.refund_abuse_model(_src(spark, folder)).scores
+    return _reported("refund_abuse_model", models.refund_abuse_model(_src(spark, folder)))
 
 
 # Streaming: each call runs the stream over everything that has arrived, then returns the sink.

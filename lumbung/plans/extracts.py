@@ -34,17 +34,13 @@ REFUND_COLUMNS = [
 
 
 def category_names(src: Sources) -> DataFrame:
-    """``category_id`` -> own name and parent name (own name when there is no parent).
-
-    The category tree is a fixed, small table, so both sides are broadcast.
-    """
+    """``category_id`` -> own name and parent name (own name when there is no parent)."""
     c = src.categories.select("category_id", "category_name", "parent_category_id")
-    parent = F.broadcast(src.categories.select(
-        F.col("category_id").alias("_pid"), F.col("category_name").alias("_pname")))
-    return F.broadcast(
-        c.join(parent, c.parent_category_id == parent._pid, "left")
-        .select("category_id", "category_name",
-                F.coalesce("_pname", "category_name").alias("parent_category")))
+    parent = src.categories.select(
+        F.col("category_id").alias("_pid"), F.col("category_name").alias("_pname"))
+    return (c.join(parent, c.parent_category_id == parent._pid, "left")
+            .select("category_id", "category_name",
+                    F.coalesce("_pname", "category_name").alias("parent_category")))
 
 
 def order_lines(src: Sources) -> DataFrame:

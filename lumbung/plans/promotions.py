@@ -27,19 +27,16 @@ def suspicious_pricing(src: Sources, ratio: float = 0.5) -> DataFrame:
     lines = (src.order_items.select("order_item_id", "order_id", "product_id", "unit_price")
              .join(orders, "order_id").join(products, "product_id"))
     priced = lines.withColumn(
-        "price_ratio", C.round_ratio("unit_price", "base_price", 4, "decimal(10,4)"))
+        "price_ratio", C.round_ratio("unit_price", "base_price", 4, "decimal(30,4)"))
     return (priced.where(F.col("price_ratio") < F.lit(ratio))
             .select("order_item_id", "order_id", "product_id", "unit_price", "base_price",
-                    "price_ratio", "is_flagged"))
+                    F.col("price_ratio").cast("decimal(10,4)").alias("price_ratio"), "is_flagged"))
 
 
 def promo_abuse_per_user(src: Sources) -> DataFrame:
-    """(promo, customer) pairs with more usages than the promo's per-user limit.
-
-    Promo codes are a small fixed catalogue, so they are broadcast.
-    """
-    promos = F.broadcast(src.promo_codes.where(F.col("usage_limit_per_user").isNotNull())
-                         .select("promo_id", "promo_code", "usage_limit_per_user"))
+    """(promo, customer) pairs with more usages than the promo's per-user limit."""
+    promos = (src.promo_codes.where(F.col("usage_limit_per_user").isNotNull())
+              .select("promo_id", "promo_code", "usage_limit_per_user"))
     usage = distinct_usages(src).where(F.col("customer_id").isNotNull())
     per_user = usage.groupBy("promo_id", "customer_id").agg(
         F.count(F.lit(1)).alias("usages"),
@@ -81,7 +78,7 @@ def promo_total_limit(src: Sources) -> DataFrame:
 
 def promo_outside_window(src: Sources) -> DataFrame:
     """Orders using a promo before its ``valid_from`` or after its ``valid_until``."""
-    promos = F.broadcast(src.promo_codes.select("promo_id", "valid_from", "valid_until"))
+    promos = src.promo_codes.select("promo_id", "valid_from", "valid_until")
     orders = src.shop_orders.where(F.col("promo_id").isNotNull()).select(
         "order_id", "promo_id", "order_date", "discount_amount", "is_flagged")
     joined = orders.join(promos, "promo_id")
@@ -108,8 +105,8 @@ def allowed_discount(total: Column, discount_type: Column, value: Column, max_di
 
 def promo_discount_overrun(src: Sources) -> DataFrame:
     """Orders whose discount is larger than their promo code allows."""
-    promos = F.broadcast(src.promo_codes.select("promo_id", "discount_type", "discount_value",
-                                                "max_discount", "min_purchase"))
+    promos = src.promo_codes.select("promo_id", "discount_type", "discount_value",
+                                    "max_discount", "min_purchase")
     orders = src.shop_orders.where(F.col("promo_id").isNotNull()).select(
         "order_id", "promo_id", "total_amount", "discount_amount", "is_flagged")
     j = orders.join(promos, "promo_id").withColumn(

@@ -125,8 +125,8 @@ def refund_velocity(src: Sources, factor: int = 2, min_refunds: int = 2) -> Data
     """Customer-months whose refund requests exceed ``factor`` times the customer's earlier monthly mean.
 
     Requests are counted per (customer, calendar month of ``created_at``);
-    the comparison is exact in integers: refunds * prior_months > factor *
-    prior_refunds.  The window runs over one row per customer-month, so even
+    the mean is over all months since the customer's first refund, quiet ones
+    included, and compared in integers: refunds * prior_months > factor * prior_refunds.  The window runs over one row per customer-month, so even
     the customer with the most refunds has a partition bounded by the calendar.
     """
     r = src.refund_records.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
@@ -134,7 +134,7 @@ def refund_velocity(src: Sources, factor: int = 2, min_refunds: int = 2) -> Data
         F.count(F.lit(1)).alias("refunds"), C.sum_or_zero("refund_amount").alias("refund_amount"))
     w = (Window.partitionBy("customer_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
-    hist = monthly.select("*", F.count(F.lit(1)).over(w).alias("prior_months"),
+    hist = monthly.select("*", F.months_between("month", F.min("month").over(w)).cast("long").alias("prior_months"),
                           F.coalesce(F.sum("refunds").over(w), F.lit(0)).cast("long")
                           .alias("prior_refunds"))
     rising = ((F.col("prior_months") >= 1) & (F.col("refunds") >= min_refunds)

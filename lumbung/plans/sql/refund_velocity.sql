@@ -4,7 +4,8 @@ WITH m AS (
     FROM refund_records WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
 ), h AS (
     SELECT a.*,
-           (SELECT COUNT(*) FROM m b WHERE b.customer_id = a.customer_id AND b.month < a.month) AS prior_months,
+           (SELECT date_diff('month', MIN(b.month), a.month) FROM m b
+            WHERE b.customer_id = a.customer_id AND b.month < a.month) AS prior_months,
            (SELECT CAST(COALESCE(SUM(b.refunds), 0) AS BIGINT) FROM m b
             WHERE b.customer_id = a.customer_id AND b.month < a.month) AS prior_refunds
     FROM m a

@@ -12,22 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
-from lumbung.plans.facts import Dimensions, fact_refunds, fact_reviews, fact_transactions
+from lumbung.plans.facts import Dimensions, fact_refunds, fact_reviews
 from lumbung.sources.tables import Sources
 
 SUMMARY_COLUMNS = ["date_key", "city", "fraud_type", "total_transactions",
                    "flagged_transactions", "total_amount", "fraud_amount", "fraud_rate"]
 
 
+# Wider than the published column, so that a sum that is too large is reported by the width check.
+AMOUNT = "decimal(25,2)"
+
+
 def _measures(flag: str, amount: Column | None) -> list[Column]:
     flagged = C.is_true(flag)
-    zero = F.lit(Decimal("0.00")).cast("decimal(15,2)")
+    zero = F.lit(Decimal("0.00")).cast(AMOUNT)
     return [
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(flagged).cast("long").alias("flagged_transactions"),
-        (F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(15,2)") if amount is not None
+        (F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT) if amount is not None
          else zero).alias("total_amount"),
-        (F.coalesce(F.sum(F.when(flagged, amount)), F.lit(0)).cast("decimal(15,2)")
+        (F.coalesce(F.sum(F.when(flagged, amount)), F.lit(0)).cast(AMOUNT)
          if amount is not None else zero).alias("fraud_amount"),
     ]
 
@@ -72,8 +76,26 @@ def daily_fraud_summary(transactions: DataFrame, reviews: DataFrame, refunds: Da
 
 
 def summary_transaction_fraud(src: Sources) -> DataFrame:
-    dims = Dimensions(src)
-    return transaction_summary(fact_transactions(src, dims), dims.dim_location)
+    """``transaction_summary`` straight from the sources.
+
+    An order has a fact row for each combination of its items, payments and
+    shipments, all with the same amount and flag, so their number is enough
+    and the rows themselves are never made.
+    """
+    orders = src.shop_orders.where(F.col("shipping_city").isNotNull()).select(
+        "order_id", C.date_key("order_date").alias("date_key"), F.col("shipping_city").alias("city"),
+        "net_amount", C.is_true("is_flagged").alias("flagged"), F.lit(1).cast("long").alias("rows"))
+    for lines in (src.order_items, src.payments, src.shipments):
+        counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+        orders = (orders.join(counts, "order_id", "left")
+                  .withColumn("rows", F.col("rows") * F.coalesce("lines", F.lit(1))).drop("lines"))
+    amount = F.col("net_amount") * F.col("rows").cast("decimal(18,0)")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return _finish(orders.groupBy("date_key", "city").agg(
+        total(F.col("rows")).alias("total_transactions"),
+        total(F.when(F.col("flagged"), F.col("rows"))).alias("flagged_transactions"),
+        total(amount).cast(AMOUNT).alias("total_amount"),
+        total(F.when(F.col("flagged"), amount)).cast(AMOUNT).alias("fraud_amount")), "transaction_fraud")
 
 
 def summary_fake_review(src: Sources) -> DataFrame:
@@ -87,8 +109,9 @@ def summary_refund_abuse(src: Sources) -> DataFrame:
 
 def agg_daily_fraud_summary(src: Sources) -> DataFrame:
     dims = Dimensions(src)
-    return daily_fraud_summary(fact_transactions(src, dims), fact_reviews(src, dims),
-                               fact_refunds(src, dims), dims.dim_location, dims.dim_customer)
+    return (summary_transaction_fraud(src)
+            .unionByName(review_summary(fact_reviews(src, dims)))
+            .unionByName(refund_summary(fact_refunds(src, dims), dims.dim_customer)))
 
 
 def summary_transaction_fraud_by_order(src: Sources) -> DataFrame:

@@ -114,16 +114,16 @@ def warehouse_refresh(spark: SparkSession, src: Sources, root: str, run_id: str
                       calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> DataFrame:
     """Build, check and publish the ten warehouse tables; returns rows per published table.
 
-    ``run_id`` resumes that run (e.g. after a stop); by default the newest
-    unpublished run is resumed, else a new run starts.  With ``strict`` any
+    Every call starts a new run with a folder of its own, so neither a rejected
+    run nor one over another source is ever published by a later call.  Only
+    naming a stopped run by its ``run_id`` resumes it; the caller vouches that
+    the source is the same (``Warehouse.unpublished_runs`` lists them).  With ``strict`` any
     violation raises ``QualityError`` before publishing; otherwise violations
     are recorded in the run's check report and the run is published.  The
     report of row counts and metrics is written with the run.
     """
     wh = Warehouse(spark, root)
-    if run_id is None:
-        pending = wh.unpublished_runs()
-        run_id = pending[-1] if pending else f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_id = run_id or f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     tables = build_tables(spark, src, wh, run_id, calendar)
     checks = _steps(wh, run_id, check_builds(tables, src))
     report = checks["_check_not_null"]
@@ -133,7 +133,7 @@ def warehouse_refresh(spark: SparkSession, src: Sources, root: str, run_id: str
     if strict and not bad.isEmpty():
         raise QualityError(f"run {run_id} not published: "
                            + "; ".join(f"{r.table_name} {r.rule}={r.violations}"
-                                       for r in bad.limit(20).collect()))
+                                       for r in bad.collect()))
     _steps(wh, run_id, {
         "_report_row_counts": lambda: Q.quality_row_counts(
             spark, {n: tables[n] for n in S.WAREHOUSE_TABLES}),

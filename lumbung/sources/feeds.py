@@ -26,14 +26,18 @@ FEEDS = {
     "customer_complaints": None,  # columns unknown: inferred
     "ip_device_log": None,        # columns unknown: inferred
 }
+FREE_TEXT = {"customer_complaints"}
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read ``<folder>/<name>.csv`` (header row, empty field = NULL).
 
+    Only feeds with free text may have line breaks within a field; the others
+    can be split, so that many tasks read one large file.
+
     Raises ``FileNotFoundError`` when the file is absent.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("multiLine", name in FREE_TEXT).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     try:
         df = reader.csv(f"{folder.rstrip('/')}/{name}.csv")

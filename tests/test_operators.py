@@ -9,6 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyspark.sql.functions as F
 import pytest
 
+from lumbung.plans.promotions import suspicious_pricing
+from lumbung.sources.tables import Sources
+from lumbung.plans.summary import summary_transaction_fraud
 from lumbung.functions import columns as C
 from lumbung.operators.keys import dense_key, keep_first, lookup
 
@@ -114,3 +117,13 @@ def test_calendar_parts(spark):
     assert d[20250101]["day_name"] == "Rabu" and d[20250101]["day_of_week"] == 3
     assert d[20251231]["month_name"] == "Desember" and d[20250331]["is_holiday"]
     assert sum(r["is_holiday"] for r in d.values()) == 7
+
+
+def test_amounts_beyond_the_published_types_do_not_stop_jobs(spark, sf0001):
+    src = Sources(spark, sf0001)
+    cheap = src.with_tables(products=src.products.withColumn("base_price", F.lit("0.01").cast("decimal(15,2)")),
+                            order_items=src.order_items.withColumn("unit_price", F.lit("9000000000000.00").cast("decimal(15,2)")))
+    assert suspicious_pricing(cheap).count() == 0
+    large = src.with_tables(shop_orders=src.shop_orders.withColumn("net_amount", F.lit("9000000000000.00").cast("decimal(15,2)")))
+    total = summary_transaction_fraud(large).agg(F.max("total_amount")).first()[0]
+    assert total > 10**13

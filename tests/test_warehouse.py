@@ -45,6 +45,15 @@ def test_strict_run_with_violations_publishes_nothing(spark, sf0001):
     assert Warehouse(spark, root).current_run() == before
 
 
+def test_rejected_run_is_not_published_by_the_next_one(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    with pytest.raises(W.QualityError):
+        W.warehouse_refresh(spark, Sources(spark, sf0001), root, strict=True)
+    few = Sources(spark, sf0001)
+    few = few.with_tables(customers=few.customers.where("customer_id <= 20"))
+    assert counts(W.warehouse_refresh(spark, few, root))["dim_customer"] == few.customers.count()
+
+
 def test_stopped_run_resumes_without_rebuilding(spark, sf0001, monkeypatch):
     root = tempfile.mkdtemp(prefix="wh-")
     src = Sources(spark, sf0001)
@@ -64,7 +73,7 @@ def test_stopped_run_resumes_without_rebuilding(spark, sf0001, monkeypatch):
     (run_id,) = wh.unpublished_runs()
     dim = os.path.join(wh.table_path(run_id, "dim_customer"), "_SUCCESS")
     stamp = os.path.getmtime(dim)
-    got = counts(W.warehouse_refresh(spark, src, root))
+    got = counts(W.warehouse_refresh(spark, src, root, run_id=run_id))
     assert wh.current_run() == run_id and os.path.getmtime(dim) == stamp
     assert got["dim_customer"] == jobs.dim_customer(spark, sf0001).count()
 
