@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.texts import pick
+from lumbung.sources.tables import work_dir
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -73,7 +74,8 @@ def judge(docs: DataFrame) -> DataFrame:
     """Measures of each text, the verdict ``kept``, and ``cleaned``: its text without the failing lines.
 
     One row for each row of ``docs``, repeated ones too.  A null or empty text
-    measures 0 and is rejected; other columns are ignored.
+    measures 0 and is rejected; other columns are ignored.  To filter by the
+    verdict use ``kept_ids``.
     """
     texts = pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: without(line, SPACE) != "")
@@ -92,3 +94,13 @@ def judge(docs: DataFrame) -> DataFrame:
     enough = 100 * F.length(without("cleaned", SPACE)) >= (100 - MOST_LOST) * F.col("word_chars")
     return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                           (~F.col("base_failed") & enough).alias("kept"), "cleaned")
+
+
+def kept_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that are kept.
+
+    The verdicts are written first: Spark would move a filter on them below the
+    columns they are made of, and compute those again for every word.
+    """
+    work_dir(docs.sparkSession)
+    return judge(docs).select("doc_id", "kept").checkpoint().where("kept").select("doc_id")
