@@ -171,6 +171,14 @@ def promo_outside_window(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_outside_window(_src(spark, folder))
 
 
+def promo_stacking(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.promo_stacking(_src(spark, folder))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.order_reconciliation(_src(spark, folder))
+
+
 def review_bombing(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_bombing(_src(spark, folder))
 

@@ -119,3 +119,18 @@ def promo_discount_overrun(src: Sources) -> DataFrame:
                     "allowed_discount",
                     (given - F.col("allowed_discount")).cast("decimal(25,2)").alias("excess"),
                     "is_flagged"))
+
+
+def promo_stacking(src: Sources) -> DataFrame:
+    """Orders redeemed with two or more different promos of which at least one may not be combined.
+
+    A promo may be combined only if ``can_stack`` is true.
+    """
+    promos = src.promo_codes.select("promo_id", C.is_true("can_stack").alias("stackable"))
+    used = (src.order_promos.select("order_id", "promo_id").distinct().join(promos, "promo_id")
+            .groupBy("order_id").agg(F.count(F.lit(1)).alias("promos"),
+                                     F.count_if(~F.col("stackable")).alias("unstackable_promos"))
+            .where("promos >= 2 AND unstackable_promos >= 1"))
+    orders = src.shop_orders.select("order_id", "customer_id", "discount_amount", "net_amount", "is_flagged")
+    return used.join(orders, "order_id").select(
+        "order_id", "customer_id", "promos", "unstackable_promos", "discount_amount", "net_amount", "is_flagged")

@@ -141,3 +141,23 @@ def refund_velocity(src: Sources, factor: int = 2, min_refunds: int = 2) -> Data
               & (F.col("refunds") * F.col("prior_months") > F.col("prior_refunds") * factor))
     return hist.where(rising).select("customer_id", "month", "refunds", "refund_amount",
                                      F.col("prior_months").cast("long"), "prior_refunds")
+
+
+def order_reconciliation(src: Sources) -> DataFrame:
+    """Orders whose amounts differ between header, order lines and payments received.
+
+    An order without items or without a completed payment has no such sum to
+    compare with; that difference is NULL.
+    """
+    items = src.order_items.groupBy("order_id").agg(F.sum("subtotal").alias("items"))
+    paid = (src.payments.where(F.col("payment_status").isin("success", "refunded"))
+            .groupBy("order_id").agg(F.sum("amount").alias("paid")))
+    orders = src.shop_orders.join(items, "order_id", "left").join(paid, "order_id", "left")
+    part = lambda name: F.coalesce(name, F.lit(0))
+    differences = {
+        "items_difference": F.col("total_amount") - F.col("items"),
+        "net_difference": part("net_amount") - (part("total_amount") - part("discount_amount") + part("shipping_cost")),
+        "paid_difference": F.col("paid") - F.col("net_amount"),
+    }
+    found = orders.select("order_id", *(d.cast("decimal(25,2)").alias(name) for name, d in differences.items()), "is_flagged")
+    return found.where("items_difference != 0 OR net_difference != 0 OR paid_difference != 0")

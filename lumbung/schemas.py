@@ -120,6 +120,9 @@ SOURCE_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("customer_id", "bigint"), ("device_fingerprint", "string"), ("ip_address", "string"),
         ("used_at", TS), ("is_flagged", "boolean"),
     ],
+    "order_promos": [
+        ("order_promo_id", "bigint"), ("order_id", "bigint"), ("promo_id", "bigint"), ("applied_at", TS),
+    ],
 }
 
 SOURCE_SCHEMAS: dict[str, StructType] = {t: ddl(c) for t, c in SOURCE_COLUMNS.items()}
