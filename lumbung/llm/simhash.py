@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.texts import given_id, keyed_texts, slices, whole_groups
 from lumbung.operators.graph import component_roots
-from lumbung.sources.tables import work_dir
+from lumbung.sources.tables import fresh_dir, work_dir
 
 SEED = 42
 GROUP = 4096
@@ -105,8 +105,11 @@ def links(prints: DataFrame, bits: int) -> DataFrame:
     agreeing = 2 + (count > 2**22) + (count > 2**28)
     table = prints.select("print", "doc").mapInArrow(pivot_batches, "print long, doc long, distances binary")
     blocks = table.withColumn("block", F.explode(block_keys(bits, agreeing)))
-    large = (blocks.groupBy("block").count().where(F.col("count") > GROUP)
-             .select("block", F.ceil(F.col("count") / GROUP).alias("parts")))
+    # Written, so that Spark knows how few these are before it plans the join, and needn't shuffle all blocks for it.
+    folder = fresh_dir(prints.sparkSession, "large-blocks")
+    (blocks.groupBy("block").count().where(F.col("count") > GROUP)
+     .select("block", F.ceil(F.col("count") / GROUP).alias("parts")).write.parquet(folder))
+    large = prints.sparkSession.read.parquet(folder)
     grouped = (blocks.join(large, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
                .withColumn("part", F.pmod(F.xxhash64("print"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
