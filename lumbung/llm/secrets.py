@@ -5,17 +5,21 @@ an access key id, a long hexadecimal string.  Others are just random-looking
 strings; alone they are too weak to report.  Cloud and database credentials
 come as an identifier, a secret and often an endpoint close together, so a
 weak string is reported only where its scope also holds an identifier or an
-endpoint, and then with those parts.
+endpoint.  These parts are reported wherever their scope holds a secret of
+either kind.  An endpoint can hold its own secret, as connection strings and
+signed links do.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
+from math import inf
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +39,11 @@ MIXED = re.compile(r"(?=.*[A-Z])(?=.*[a-z]).*[0-9]")
 IDENTIFIER = re.compile(r"""(?ai:(?:client|account|access_?key|tenant|user)_?(?:id|name)|login)["']?\x20*[:=]\x20*["']?[\w.@-]{3,128}""")
 ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s"'<>]{3,512}""")
 
+# Inside an endpoint: the user information, whose password may hold an unescaped slash, and the values of a query.
+USER_INFO = re.compile(r"[^/]*//(?:([^/?#]*)@|([^/?#:@]*:(?![0-9]+[/?#])[^@]*)@)")
+VALUE = re.compile(r"[?&;#][^=&;#]*=([^&;#]+)")
+SECRET_VALUE = re.compile(r"[A-Za-z0-9+/_.~=-]{20,}")
+
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Secrets that show by themselves; a match with too short a value is dropped, not tried again."""
@@ -42,30 +51,45 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             + [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)])
 
 
+def endpoint_secrets(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Any password in the user information of an endpoint, and random-looking user names and query values."""
+    endpoint, found = text[start:end], []
+    weak = lambda value: SECRET_VALUE.fullmatch(value) and MIXED.match(value)
+    if user := USER_INFO.match(endpoint):
+        first, last = user.span(user.lastindex)
+        name, colon, password = endpoint[first:last].partition(":")
+        found += [(first, first + len(name))] if weak(unquote(name)) else []
+        found += [(last - len(password), last)] if password else []
+    found += [m.span(1) for m in VALUE.finditer(endpoint) if weak(unquote(m[1]))]
+    return [(start + a, start + b) for a, b in found]
+
+
+def furthest_end(spans: list[tuple[str, int, int]]) -> Callable[[int], float]:
+    """The furthest end of the spans that start at or before a place; minus infinity without any."""
+    spans = sorted(spans, key=itemgetter(1))
+    starts, reach = [start for _, start, _ in spans], [-inf, *accumulate((end for *_, end in spans), max)]
+    return lambda place: reach[bisect_right(starts, place)]
+
+
 def linked_spans(text: str, base: list[tuple[str, int, int]], scope: int) -> list[tuple[str, int, int]]:
-    """Weak secrets with an identifier or endpoint that starts within ``scope`` characters, and those parts.
+    """Weak secrets with an identifier or endpoint within ``scope`` characters, and such parts of all secrets.
 
-    An interval join of sorted spans: the scope of a secret covers a run of the parts, found by its two ends.
+    Interval joins: a span touches a stretch if those that start before its end reach its beginning.
     """
-    secrets = [m.span() for m in RUN.finditer(text) if MIXED.match(m[0])]
-    if not secrets:
+    endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+    runs = [m.span() for m in RUN.finditer(text) if MIXED.match(m[0])]
+    inner = [span for _, start, end in endpoints for span in endpoint_secrets(text, start, end)]
+    if not (base or runs or inner):
         return []
-    parts = sorted([("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
-                   + [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-                   + [span for span in base if span[0] == "access"], key=itemgetter(1))
-    starts = [start for _, start, _ in parts]
-    taken = sorted((start, end) for _, start, end in base + parts)
-    taken_starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
-    found, done = [], 0
-    for start, end in secrets:
-        before = bisect_left(taken_starts, end)
-        if before and reach[before - 1] > start:
-            continue  # it lies in a span that is known already
-        first, last = bisect_left(starts, start - scope), bisect_right(starts, end + scope)
-        if first < last:
-            found += [("weak_secret", start, end), *(part for part in parts[max(first, done):last] if part[0] != "access")]
-            done = max(done, last)
-    return found
+    identifiers = [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
+    # What lies wholly in a secret is known already; in an identifier it is no secret, nor is the path of an endpoint.
+    named, known = furthest_end(base + identifiers), furthest_end(base + identifiers + endpoints)
+    weak = [(start, end) for start, end in runs if known(start) < end] + [(start, end) for start, end in inner if named(start) < end]
+    parts = identifiers + endpoints
+    part_end = furthest_end(parts + [span for span in base if span[0] == "access"])
+    found = [("weak_secret", start, end) for start, end in weak if part_end(end + scope) >= start - scope]
+    secret_end = furthest_end(base + found)
+    return found + [part for part in parts if secret_end(part[2] + scope) >= part[1] - scope]
 
 
 def scan_batches(batches: Iterator[pa.RecordBatch], scope: int) -> Iterator[pa.RecordBatch]:
