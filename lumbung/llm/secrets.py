@@ -33,11 +33,16 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# Weak candidates. A secret is one run of 20 to 128 characters that mixes capitals, small letters and digits.
-RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}(?![A-Za-z0-9+/_-])")
+# Weak candidates. A secret is one run of at least 20 characters that mixes capitals, small letters and digits.
+# Files in Base64 are no secrets, however long or short: they follow "base64," or begin like a PNG, JPEG, GIF, RIFF, PDF, ZIP,
+# GZIP, SVG, XML, WOFF or TrueType file.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?<!base64,)(?!iVBORw0KGgo|/9j/|R0lGOD|UklGR|JVBERi0|UEsDB|H4sI|PHN2Zy|PD94bWw|d09GR|d09GM|AAEAAAA)"
+                 r"[A-Za-z0-9+/_-]{20,}")
 MIXED = re.compile(r"(?=.*[A-Z])(?=.*[a-z]).*[0-9]")
-IDENTIFIER = re.compile(r"""(?ai:(?:client|account|access_?key|tenant|user)_?(?:id|name)|login)["']?\x20*[:=]\x20*["']?[\w.@-]{3,128}""")
-ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s"'<>]{3,512}""")
+IDENTIFIER = re.compile(r"""(?ai:(?:client|account|access_?key|tenant|user)_?(?:id|name)|login)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""")
+# Full-width punctuation ends an endpoint in scripts that put no spaces between words.
+ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://"""
+                      r"""[^\s"'<>\u3001-\u301f\uff01-\uff0f\uff1a-\uff20]{3,}""")
 
 # Inside an endpoint: the user information, whose password may hold an unescaped slash, and the values of a query.
 USER_INFO = re.compile(r"[^/]*//(?:([^/?#]*)@|([^/?#:@]*:(?![0-9]+[/?#])[^@]*)@)")
