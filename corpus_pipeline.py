@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm import line_cleaning, packing, passages, secrets, simhash
@@ -12,33 +12,47 @@ from lumbung.llm.queries import documents, tokenizer_file
 from lumbung.sources.tables import fresh_dir
 
 
-def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The documents of ``changed(doc_id, new_text)`` with that text, unless it is null; ids are unique."""
-    text = F.coalesce("new_text", "text")
-    return docs.join(changed, "doc_id").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, equal only for rows that are equal; ids may be missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(F.struct(*(F.struct(F.col(name).isNull(), name) for name in docs.columns))))
+
+
+def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.join(line_cleaning.kept_ids(docs), "doc_id", "left_semi").select(docs.columns)
+    rows = with_keys(docs)
+    kept = line_cleaning.kept_ids(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest id; one without an id only if none has any."""
+    rows = with_keys(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (groups.join(rows.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id")
+             .agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occurred before; those of which nothing is left go."""
-    left = passages.remove_repeated_passages(docs).where("n_removed < n_words").select(
-        "doc_id", F.when(F.col("n_removed") > 0, F.col("kept")).alias("new_text"))
-    return with_text(docs, left)
+    # Each text without an id counts as a document of its own, with a negative number.
+    own_id = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-2**63)))
+    rows = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": own_id})
+    also = ["given_id", *(name for name in docs.columns if name != "doc_id")]
+    left = passages.remove_repeated_passages(rows, also=also).where("n_removed < n_words").withColumn("doc_id", F.col("given_id"))
+    return with_text(left, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")), docs.columns)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by a mark."""
-    return with_text(docs, secrets.redact(docs).withColumnRenamed("redacted", "new_text"))
+    redacted = secrets.redact(docs, also=[name for name in docs.columns if name != "doc_id"])
+    return with_text(redacted, F.coalesce("redacted", "text"), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ without being sent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lumbung.llm.runs import (MULTIPLIER, SLICE, batch_runs, chosen, compare, covered, cuts_by_text, mixed, repeated_keys,
                               rolling_hashes, sent_rows, text_bytes, with_removals)
@@ -89,7 +90,7 @@ def later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "crc", "begin", "end"])
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_batches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
         for text, begins, ends in cuts_by_text(batch):
@@ -101,22 +102,24 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((size, removed, b" ".join(words).decode()))
         words, removed, kept = zip(*rows)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            ["doc", "n_words", "n_removed", "kept"])
+            [*map(batch.column, names), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            [*names, "n_words", "n_removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, also: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: the words left of each text, with a space between.
 
     Earlier means a smaller ``doc_id`` (null first), or the same document and
     an earlier place.  Rows that repeat an id and its text are one document and
-    get the same result each; a null text has no words; other columns are ignored.
+    get the same result each, with their own columns that ``also`` names; a null
+    text has no words and is empty.
     """
-    texts = keyed_texts(docs)
+    texts, rows, names = keyed_texts(docs), keyed_texts(docs, *(name for name in also if name != "text")), ["doc", *also]
+    measures = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept": F.lit(None).cast("string")}
     sizes = {"window": window, "anchor": anchor}
     found = repeated_keys(texts, word_hashes, **sizes).mapInArrow(
         partial(run_batches, **sizes),
         "key long, doc long, crc long, begin long, end long, hashes binary")
-    return (with_removals(texts, compare(found, partial(later_windows, window=window)))
-            .mapInArrow(cut_batches, "doc long, n_words long, n_removed long, kept string")
-            .select(given_id(), "n_words", "n_removed", "kept"))
+    return (with_removals(rows, compare(found, partial(later_windows, window=window)))
+            .mapInArrow(partial(cut_batches, names=names), rows.select(names).withColumns(measures).schema)
+            .select(given_id(), *measures, *also))

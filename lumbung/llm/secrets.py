@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 from math import inf
@@ -23,8 +23,9 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lumbung.llm.texts import slices, whole_texts
+from lumbung.llm.texts import pick, slices, whole_texts
 
 SCOPE = 300
 KINDS = ("assign", "access", "hex", "weak_secret", "identifier", "endpoint")
@@ -118,19 +119,26 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         partial(scan_batches, scope=scope), "doc_id long, spans array<struct<kind:string, start:long, end:long>>")
 
 
-def redact_batches(batches: Iterator[pa.RecordBatch], scope: int, mark: str) -> Iterator[pa.RecordBatch]:
+def redact_batches(batches: Iterator[pa.RecordBatch], scope: int, mark: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         redacted = []
         for text in batch.column("text").to_pylist():
+            text = text or ""
             base, pieces, at = base_spans(text), [], 0
             for _, start, end in sorted(base + linked_spans(text, base, scope), key=itemgetter(1)):
                 if end > at:
                     pieces += [text[at:start], mark] if start >= at else []
                     at = end
             redacted.append("".join([*pieces, text[at:]]) if pieces else None)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(redacted, pa.string())], ["doc_id", "redacted"])
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(redacted, pa.string())], [*names, "redacted"])
 
 
-def redact(docs: DataFrame, scope: int = SCOPE, mark: str = "[SECRET]") -> DataFrame:
-    """``(doc_id, redacted)``: the text with ``mark`` for each secret (one for overlapping ones), null without any."""
-    return whole_texts(docs).mapInArrow(partial(redact_batches, scope=scope, mark=mark), "doc_id long, redacted string")
+def redact(docs: DataFrame, scope: int = SCOPE, mark: str = "[SECRET]", also: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, redacted)``: the text with ``mark`` for each secret (one for overlapping ones), null without any.
+
+    Each row of ``docs`` gives one, with its own columns that ``also`` names.
+    """
+    names = ["doc_id", *also]
+    rows = pick(docs, *dict.fromkeys([*names, "text"])).withColumn("doc_id", F.col("doc_id").cast("long"))
+    return rows.mapInArrow(partial(redact_batches, scope=scope, mark=mark, names=names),
+                           rows.select(names).withColumn("redacted", F.lit(None).cast("string")).schema)

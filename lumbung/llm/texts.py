@@ -19,20 +19,20 @@ def pick(table: DataFrame, *names: str) -> DataFrame:
     return numbered.select(*(F.col(f"_{table.columns.index(name)}").alias(name) for name in names))
 
 
-def whole_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` (long) and ``text`` of every row; a null text is empty."""
-    return pick(docs, "doc_id", "text").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def whole_texts(docs: DataFrame, *also: str) -> DataFrame:
+    """``doc_id`` (long) and ``text`` of every row, and other columns as they are; a null text is empty."""
+    return pick(docs, "doc_id", "text", *also).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *also)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *also: str) -> DataFrame:
     """``whole_texts`` with a key that is never null: ``doc`` (a null id comes first) and ``crc``.
 
     Rows that repeat an id with the same text have the same key and count as
     one document; rows that repeat an id with another text are told apart.
     """
-    return whole_texts(docs).select(
-        F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), F.crc32(F.col("text").cast("binary")).alias("crc"), "text")
+    return whole_texts(docs, *also).select(
+        F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), F.crc32(F.col("text").cast("binary")).alias("crc"), "text", *also)
 
 
 def given_id(doc: str = "doc") -> Column:

@@ -36,3 +36,26 @@ def test_stages(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept["secret scans"].keys()
+
+
+def test_missing_and_repeated_ids(spark):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghilmnorstu", k=pick.randint(2, 9))) for _ in range(3000)]
+    prose = lambda n: "\n".join(" ".join(pick.choices(words, k=12)).capitalize() + "." for _ in range(n))
+    a, b, c, d, e = (prose(20) for _ in range(5))
+    # The secret is made up.
+    secret = e + '\npassword = "hunter2hunter2"'
+    bad = "too short"
+    texts = [(None, a), (None, b), (None, b), (1, c), (1, c), (2, d), (2, secret), (3, bad), (3, prose(20)), (None, bad), (7, a)]
+    table = lambda rows: spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], COLUMNS)
+    stages = dict(corpus_pipeline.STAGES)
+    result = lambda name, rows: sorted(((r.doc_id, r.text) for r in stages[name](spark, table(rows), "").collect()), key=str)
+
+    good = [row for row in texts if row[1] != bad]
+    assert result("quality rules", texts) == sorted(good, key=str)
+    single = [(None, b), (1, c), (2, d), (2, secret), texts[8], (7, a)]
+    assert result("near duplicates", good) == sorted(single, key=str)
+    again = [*single, (1, c), (None, b), (9, (new := prose(10)) + "\n" + d)]
+    assert result("repeated passages", again) == sorted([*again[:-1], (9, " ".join(new.split()))], key=str)
+    assert result("secret scans", again) == sorted(
+        [(i, text.replace('password = "hunter2hunter2', "[SECRET]")) for i, text in again], key=str)
