@@ -64,15 +64,16 @@ def entropy_ranks(docs: DataFrame) -> list[int]:
 def features(data: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Hashes of the selected windows in their order; a text shorter than a window is one feature."""
     key = data.astype(np.uint64) + np.uint64(1)
+    if len(data) < WINDOW:
+        key = np.append(key, np.uint64(len(data)))
+        key = (key * np.cumprod(np.full(len(key), MULTIPLIER))).sum(keepdims=True)
+        return (key ^ (key >> np.uint64(29))) * MULTIPLIER
     reach, factor = 1, MULTIPLIER
     while reach < WINDOW and len(key) > reach:
         key = key[:-reach] + key[reach:] * factor
         reach, factor = 2 * reach, factor * factor
     key = (key ^ (key >> np.uint64(29))) * MULTIPLIER
-    pairs = equal_pairs(data)
-    if len(data) < WINDOW:
-        return key[:1]
-    key = (ranks[pairs].astype(np.uint64) << np.uint64(57)) | (key >> np.uint64(7))
+    key = (ranks[equal_pairs(data)].astype(np.uint64) << np.uint64(57)) | (key >> np.uint64(7))
     reach = 1
     while reach < STRETCH and len(key) > reach:
         key = np.minimum(key[:-reach], key[reach:])

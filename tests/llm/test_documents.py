@@ -115,6 +115,16 @@ def test_fingerprint_likeness(docs, no_docs, rows):
     assert digests.likeness(nothing, nothing) == 1 and digests.likeness(nothing, chains[0]) == 0
 
 
+def test_short_texts_differ_in_any_byte():
+    ranks = np.arange(121)
+    for size in range(1, 20):
+        text = "abcdefghijklmnopqrst"[:size]
+        own = digests.fingerprint(text, ranks)
+        for at in range(size if size < 16 else 0):
+            assert digests.likeness(own, digests.fingerprint(text[:at] + "#" + text[at + 1:], ranks)) < 0.5
+        assert digests.likeness(own, digests.fingerprint(text, ranks)) == 1
+
+
 def test_quality_measures(docs, no_docs, rows):
     want = {}
     for doc, text in rows:
