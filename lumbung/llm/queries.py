@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import (bpe, digests, line_cleaning, packing, passages, personal_data, secrets, simhash, successors,
-                         suffixes, unigram)
-from lumbung.llm.texts import NULL_ID, whole_texts
+from lumbung.llm import (bpe, digests, line_cleaning, manifest, matches, packing, passages, personal_data, phrases, secrets,
+                         simhash, successors, suffixes, unigram)
+from lumbung.llm.texts import NULL_ID, pick, whole_texts
 from lumbung.sources.tables import table_path
 
 
@@ -139,3 +139,24 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document's text, and whether it is kept after cleaning it line by line."""
     return line_cleaning.judge(documents(spark, folder)).drop("cleaned")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, subroot and root of every document, and whether it still holds after a fifth of the texts were lower-cased."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", manifest.UPPER, manifest.LOWER)
+    found = F.when(changed, manifest.row_digest([lowered if name == "text" else F.col(name) for name in columns]))
+    return manifest.prove(documents(spark, folder), columns, found=found)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of each language, among phrases that occur 100 times."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by exact products of their components in steps of 1/256."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")))
+    return matches.best_matches(pick(vectors, "vec_id", "embedding").withColumn("embedding", steps), F.col("vec_id") % 50 == 0)
