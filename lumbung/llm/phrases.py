@@ -8,12 +8,14 @@ frequent phrase on the border shows that the set was too small, joins it, and
 another pass counts what that adds.  When no border phrase is frequent, every
 frequent phrase has been counted exactly, whatever the sample was like.
 
-Tasks know the set as a bit table of fixed size.  Phrases that share a bit with
-one of the set are counted along with it and dropped by their counts.
+Tasks know the set as a bit table of fixed size, sent in compressed form.
+Phrases that share a bit with one of the set are counted along with it and
+dropped by their counts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -86,7 +88,8 @@ def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes
     What a pass with the set ``before`` has counted is left out.  The first
     pass, which has none, also counts all words of a language as the phrase "".
     """
-    now, old = np.frombuffer(known, np.uint8), np.frombuffer(before or b"", np.uint8)
+    now = np.frombuffer(zlib.decompress(known), np.uint8)
+    old = np.frombuffer(zlib.decompress(before), np.uint8) if before else now
     for batch in slices(batches):
         different, codes, text, piece = words_of(batch.column("text"))
         langs = batch.column("lang").to_pylist()
@@ -131,15 +134,15 @@ def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes
 
 
 def with_bits(table: bytes, marks: DataFrame) -> bytes:
-    """The bit table with the bits of ``mark`` set; as many rows as the table has blocks reach the driver at most."""
+    """The packed bit table with the bits of ``mark`` set; as many rows as the table has blocks reach the driver at most."""
     bit = F.col("mark").bitwiseAND(F.lit(BITS - 1)) + 1  # Spark numbers bits and blocks from 1
     blocks = (marks.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("place"))
               .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).collect())
-    bits = np.frombuffer(table, np.uint8).copy()
+    bits = np.frombuffer(zlib.decompress(table), np.uint8).copy()
     for bucket, block in blocks:
         at = (bucket - 1) * len(block)
         bits[at:at + len(block)] |= np.frombuffer(block, np.uint8)
-    return bits.tobytes()
+    return zlib.compress(bits.tobytes(), 1)
 
 
 def frequent_phrases(texts: DataFrame, least: int, proposed: bytes, folder: str) -> tuple[DataFrame, bytes]:
@@ -174,7 +177,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000, sample: fl
     texts = pick(docs, "text", "lang").select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     texts.sample(sample, seed=1).write.parquet(f"{folder}/sample")
     drawn = docs.sparkSession.read.schema("text string, lang string").parquet(f"{folder}/sample")
-    _, proposed = frequent_phrases(drawn, max(2, round(least * sample * SLACK)), bytes(BITS // 8), f"{folder}/proposed")
+    _, proposed = frequent_phrases(drawn, max(2, round(least * sample * SLACK)), zlib.compress(bytes(BITS // 8), 1), f"{folder}/proposed")
     counted, _ = frequent_phrases(texts, least, proposed, f"{folder}/counted")
     return scored(counted, most)
 
