@@ -33,7 +33,7 @@ LONGEST = 5
 BITS = 1 << 27  # of the table that tells tasks which phrases are in the set: 16 MB
 SAMPLE = 0.1
 SLACK = 0.7  # the sample's limit lies below its share, so that few frequent phrases are missed
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 18
 COUNTS = "lang string, phrase string, mark long, times long"
 SCHEMA = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("mark", pa.int64()), ("times", pa.int64())])
 
