@@ -13,11 +13,12 @@ input, e.g. a batch of new rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, linking, models
-from lumbung.plans import promotions, quality, refunds, reviews, summary, warehouse
+from lumbung.plans import promotions, quality, refunds, reviews, signals, summary, valid, warehouse
 from lumbung.schemas import SOURCE_SCHEMAS
 from lumbung.sources.sinks import Warehouse
 from lumbung.sources.tables import Sources, fresh_dir
@@ -28,69 +29,36 @@ def _src(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
 
-# Extracts and the warehouse tables.
-def extract_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.extract_transactions(_src(spark, folder))
+def _job(build: Callable[[Sources], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A builder over source tables as a job over their folder."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return build(_src(spark, folder))
+    job.__doc__ = build.__doc__
+    return job
 
 
-def extract_refunds(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.extract_refunds(_src(spark, folder))
+# Extracts and the warehouse tables.
+extract_transactions = _job(extracts.extract_transactions)
+extract_refunds = _job(extracts.extract_refunds)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dim_date(spark)
 
 
-def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_customer(_src(spark, folder))
-
-
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_product(_src(spark, folder))
-
-
-def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_location(_src(spark, folder))
-
-
-def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_payment_method(_src(spark, folder))
-
-
-def dim_device(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_device(_src(spark, folder))
-
-
-def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_transactions(_src(spark, folder))
-
-
-def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_reviews(_src(spark, folder))
-
-
-def fact_refunds(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_refunds(_src(spark, folder))
-
-
-def summary_transaction_fraud(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.summary_transaction_fraud(_src(spark, folder))
-
-
-def summary_fake_review(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.summary_fake_review(_src(spark, folder))
-
-
-def summary_refund_abuse(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.summary_refund_abuse(_src(spark, folder))
-
-
-def agg_daily_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.agg_daily_fraud_summary(_src(spark, folder))
-
-
-def summary_transaction_fraud_by_order(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.summary_transaction_fraud_by_order(_src(spark, folder))
+dim_customer = _job(dimensions.dim_customer)
+dim_product = _job(dimensions.dim_product)
+dim_location = _job(dimensions.dim_location)
+dim_payment_method = _job(dimensions.dim_payment_method)
+dim_device = _job(dimensions.dim_device)
+fact_transactions = _job(facts.fact_transactions)
+fact_reviews = _job(facts.fact_reviews)
+fact_refunds = _job(facts.fact_refunds)
+summary_transaction_fraud = _job(summary.summary_transaction_fraud)
+summary_fake_review = _job(summary.summary_fake_review)
+summary_refund_abuse = _job(summary.summary_refund_abuse)
+agg_daily_fraud_summary = _job(summary.agg_daily_fraud_summary)
+summary_transaction_fraud_by_order = _job(summary.summary_transaction_fraud_by_order)
 
 
 # Running the warehouse.
@@ -107,6 +75,10 @@ def stage_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.stage_extracts(spark, _src(spark, folder), fresh_dir(spark, "stage"))
 
 
+def publish_valid_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return valid.publish_valid_warehouse(spark, _src(spark, folder), fresh_dir(spark, "valid-warehouse"))
+
+
 # Quality checks and the post-load report, over the tables built from the source.
 def _built_tables(spark: SparkSession, folder: str) -> tuple[Sources, dict[str, DataFrame]]:
     """Build the ten warehouse tables once into a fresh folder and return them read back.
@@ -116,7 +88,7 @@ def _built_tables(spark: SparkSession, folder: str) -> tuple[Sources, dict[str,
     """
     src = _src(spark, folder)
     wh = Warehouse(spark, fresh_dir(spark, "checked"))
-    return src, warehouse.build_tables(spark, src, wh, "build")
+    return src, warehouse.build_tables(spark, warehouse.SourcePlans(src), wh, "build")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,152 +123,43 @@ def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Fraud analyses.
-def suspicious_pricing(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.suspicious_pricing(_src(spark, folder))
-
-
-def promo_abuse_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_abuse_per_user(_src(spark, folder))
-
-
-def promo_usage_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_usage_by_device(_src(spark, folder))
-
-
-def promo_total_limit(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_total_limit(_src(spark, folder))
-
-
-def promo_outside_window(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_outside_window(_src(spark, folder))
-
-
-def promo_stacking(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_stacking(_src(spark, folder))
-
-
-def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.order_reconciliation(_src(spark, folder))
-
-
-def review_bombing(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.review_bombing(_src(spark, folder))
-
-
-def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.duplicate_reviews(_src(spark, folder))
-
-
-def frequent_refunders_top_k(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.frequent_refunders_top_k(_src(spark, folder))
-
-
-def refund_to_spend_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.refund_to_spend_ratio(_src(spark, folder))
-
-
-def refund_exceeds_order(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.refund_exceeds_order(_src(spark, folder))
-
-
-def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.duplicate_payments(_src(spark, folder))
-
-
-def refund_processing_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.refund_processing_lag(_src(spark, folder))
-
-
-def delivery_disputes(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.delivery_disputes(_src(spark, folder))
-
-
-def fraud_rate_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_rate_by_account_type(_src(spark, folder))
-
-
-def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_rate_by_category(_src(spark, folder))
-
-
-def fraud_rate_by_province(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_rate_by_province(_src(spark, folder))
-
-
-def fraud_rate_by_payment_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_rate_by_payment_channel(_src(spark, folder))
-
-
-def fraud_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_calendar_rollup(_src(spark, folder))
-
-
-def fraud_weekend_holiday(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_weekend_holiday(_src(spark, folder))
-
-
-def monthly_fraud_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.monthly_fraud_trend(_src(spark, folder))
-
-
-def flag_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.flag_consistency(_src(spark, folder))
-
-
-def customer_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.customer_risk_profile(_src(spark, folder))
-
-
-def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.shared_devices(_src(spark, folder))
-
-
-def shared_subnets(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.shared_subnets(_src(spark, folder))
-
-
-def shared_bank_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.shared_bank_accounts(_src(spark, folder))
-
-
-def device_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.device_velocity(_src(spark, folder))
-
-
-def fraud_ring_components(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.fraud_ring_components(_src(spark, folder))
-
-
-def geo_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.geo_mismatch(_src(spark, folder))
-
-
-def new_account_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.new_account_orders(_src(spark, folder))
-
-
-def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.city_name_variants(_src(spark, folder))
-
-
-def late_arriving_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.late_arriving_orders(_src(spark, folder))
-
-
-def order_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.order_completeness(_src(spark, folder))
-
-
-def approx_customers_per_device(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_customers_per_device(_src(spark, folder))
-
-
-def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_order_amount_quantiles(_src(spark, folder))
-
-
-def approx_heavy_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_heavy_fingerprints(_src(spark, folder))
+suspicious_pricing = _job(promotions.suspicious_pricing)
+promo_abuse_per_user = _job(promotions.promo_abuse_per_user)
+promo_usage_by_device = _job(promotions.promo_usage_by_device)
+promo_total_limit = _job(promotions.promo_total_limit)
+promo_outside_window = _job(promotions.promo_outside_window)
+promo_stacking = _job(promotions.promo_stacking)
+order_reconciliation = _job(refunds.order_reconciliation)
+review_bombing = _job(reviews.review_bombing)
+duplicate_reviews = _job(reviews.duplicate_reviews)
+frequent_refunders_top_k = _job(refunds.frequent_refunders_top_k)
+refund_to_spend_ratio = _job(refunds.refund_to_spend_ratio)
+refund_exceeds_order = _job(refunds.refund_exceeds_order)
+duplicate_payments = _job(refunds.duplicate_payments)
+refund_processing_lag = _job(refunds.refund_processing_lag)
+delivery_disputes = _job(refunds.delivery_disputes)
+fraud_rate_by_account_type = _job(fraud_rates.fraud_rate_by_account_type)
+fraud_rate_by_category = _job(fraud_rates.fraud_rate_by_category)
+fraud_rate_by_province = _job(fraud_rates.fraud_rate_by_province)
+fraud_rate_by_payment_channel = _job(fraud_rates.fraud_rate_by_payment_channel)
+fraud_calendar_rollup = _job(fraud_rates.fraud_calendar_rollup)
+fraud_weekend_holiday = _job(fraud_rates.fraud_weekend_holiday)
+monthly_fraud_trend = _job(fraud_rates.monthly_fraud_trend)
+flag_consistency = _job(fraud_rates.flag_consistency)
+customer_risk_profile = _job(linking.customer_risk_profile)
+shared_devices = _job(linking.shared_devices)
+shared_subnets = _job(linking.shared_subnets)
+shared_bank_accounts = _job(linking.shared_bank_accounts)
+device_velocity = _job(linking.device_velocity)
+fraud_ring_components = _job(linking.fraud_ring_components)
+geo_mismatch = _job(linking.geo_mismatch)
+new_account_orders = _job(linking.new_account_orders)
+city_name_variants = _job(linking.city_name_variants)
+late_arriving_orders = _job(linking.late_arriving_orders)
+order_completeness = _job(linking.order_completeness)
+approx_customers_per_device = _job(approx.approx_customers_per_device)
+approx_order_amount_quantiles = _job(approx.approx_order_amount_quantiles)
+approx_heavy_fingerprints = _job(approx.approx_heavy_fingerprints)
 
 
 def _reported(name: str, result: models.ModelResult) -> DataFrame:
@@ -368,45 +231,20 @@ def stream_refund_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink_dir)
 
 
-def promo_discount_overrun(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_discount_overrun(_src(spark, folder))
-
-
-def rating_distortion(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.rating_distortion(_src(spark, folder))
-
-
-def fraud_rate_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_rates.fraud_rate_by_device_type(_src(spark, folder))
-
-
-def scan_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.customers_extract(_src(spark, folder))
-
-
-def scan_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.devices_extract(_src(spark, folder))
-
-
-def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.reviews_extract(_src(spark, folder))
-
-
-def join_category_parent(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.category_names(_src(spark, folder))
-
-
-def ghost_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.ghost_orders(_src(spark, folder))
-
-
-def union_device_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.device_sightings(_src(spark, folder))
-
-
-def payment_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.payment_failure_bursts(_src(spark, folder))
-
-
-def refund_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return refunds.refund_velocity(_src(spark, folder))
+promo_discount_overrun = _job(promotions.promo_discount_overrun)
+rating_distortion = _job(reviews.rating_distortion)
+fraud_rate_by_device_type = _job(fraud_rates.fraud_rate_by_device_type)
+scan_customers = _job(extracts.customers_extract)
+scan_devices = _job(extracts.devices_extract)
+scan_reviews = _job(extracts.reviews_extract)
+join_category_parent = _job(extracts.category_names)
+ghost_orders = _job(facts.ghost_orders)
+union_device_sources = _job(dimensions.device_sightings)
+payment_failure_bursts = _job(refunds.payment_failure_bursts)
+refund_velocity = _job(refunds.refund_velocity)
+refund_clusters = _job(refunds.refund_clusters)
+near_copied_reviews = _job(reviews.near_copied_reviews)
+account_takeover_signals = _job(signals.account_takeover_signals)
+shipping_location_outliers = _job(signals.shipping_location_outliers)
+fraud_spikes = _job(signals.fraud_spikes)
+fraud_signal_lift = _job(signals.fraud_signal_lift)

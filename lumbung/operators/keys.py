@@ -5,9 +5,9 @@ All of them avoid a single-partition step and survive a key that holds a large
 share of the rows:
 
 * ``dense_key`` numbers rows 1..N by (bucket, key) where the bucket is a pure
-  function of the key (an MD5 prefix): a shuffle by bucket, a count per
-  bucket and a broadcast of the bucket offsets.  A global ``row_number()`` window would
-  run in one task.
+  function of the key (an MD5 prefix): the rows are written once, then
+  counted per bucket and numbered within each.  A global ``row_number()``
+  window would run in one task.
 * ``keep_first`` picks one whole row per key with an aggregate over a struct,
   which Spark combines map-side, so a hot key never lands in one task whole.
 * ``lookup`` attaches a dimension key with a left join, optionally treating
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumbung.sources.tables import stored
+
 # Number of numbering buckets.  A bucket is a pure function of the key, so it
 # does not depend on partitioning, task retries or shuffle order.
 BUCKETS = 1 << 16
@@ -59,14 +61,14 @@ def dense_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column | No
     with ties the numbering stays dense and unique, but tied rows may swap
     numbers between runs.
 
-    Cost: one shuffle of ``df`` by bucket (each task sorts its buckets), an
-    aggregate that reduces to one row per bucket, and a broadcast of at most
-    ``BUCKETS`` offsets.  Buckets of distinct keys are near-uniform, so no
+    Cost: ``df`` is evaluated once and written; the written rows are counted
+    per bucket, and shuffled by bucket to be numbered (each task sorts its
+    buckets), with a broadcast of at most ``BUCKETS`` offsets.  Buckets of distinct keys are near-uniform, so no
     task gets more than its share; no single-partition step touches the rows.
     """
     if bucket is None:
         bucket = text_bucket(order)
-    b = df.withColumn("_bucket", bucket)
+    b = stored(df.withColumn("_bucket", bucket), "unnumbered")
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most BUCKETS + 1 rows: a single-task window here is bounded by that constant.
     offsets = counts.select(
@@ -80,6 +82,14 @@ def dense_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column | No
             .drop("_bucket", "_rn", "_offset"))
 
 
+def next_keys(df: DataFrame, key: str, order: Sequence[str], existing: DataFrame) -> DataFrame:
+    """``df`` with ``key`` filled where it is NULL, by dense numbers above the largest in ``existing``."""
+    df = stored(df, "partly-numbered")
+    top = existing.agg(F.max(key)).first()[0] or 0  # one scalar
+    new = dense_key(df.where(F.col(key).isNull()).drop(key), key, order).withColumn(key, F.col(key) + F.lit(int(top)))
+    return df.where(F.col(key).isNotNull()).unionByName(new)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                payload: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the values of ``payload`` from the row that sorts first by ``order``.

@@ -14,14 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
-from lumbung.operators.keys import dense_key, keep_first
+from lumbung.operators.keys import dense_key, keep_first, next_keys
 from lumbung.plans.extracts import category_names
+from lumbung.schemas import WAREHOUSE
 from lumbung.sources.tables import Sources
 
 DEFAULT_CALENDAR = (dt.date(2025, 1, 1), dt.date(2026, 12, 31))
 
-DIM_DEVICE_COLUMNS = ["device_id", "device_fingerprint", "device_type", "os", "browser",
-                      "ip_address", "ip_prefix", "is_flagged"]
+# Surrogate and natural key of each dimension.
+DIMENSION_KEYS = {
+    "dim_customer": ("customer_id", ["source_customer_id"]),
+    "dim_product": ("product_id", ["source_product_id"]),
+    "dim_location": ("location_id", ["city", "province"]),
+    "dim_payment_method": ("payment_method_id", ["payment_method", "payment_provider"]),
+    "dim_device": ("device_id", ["device_fingerprint"]),
+}
 
 
 def dim_date(spark: SparkSession, start: dt.date = DEFAULT_CALENDAR[0],
@@ -47,15 +54,22 @@ def dim_date(spark: SparkSession, start: dt.date = DEFAULT_CALENDAR[0],
     )
 
 
-def dim_customer(src: Sources) -> DataFrame:
-    """Every source customer; ``is_active`` is always true; keys follow the source id."""
-    c = src.customers.select(
+def numbered(table: str, rows: DataFrame) -> DataFrame:
+    """The rows of a dimension under dense surrogate keys in the order of their natural key."""
+    key, natural = DIMENSION_KEYS[table]
+    return dense_key(rows, key, natural).select(*(column.name for column in WAREHOUSE[table]))
+
+
+def customer_rows(customers: DataFrame) -> DataFrame:
+    return customers.select(
         F.col("customer_id").alias("source_customer_id"), "full_name", "city", "province",
         "account_type", F.lit(True).alias("is_active"),
         F.to_date("registered_at").alias("registered_date"))
-    keyed = dense_key(c, "customer_id", ["source_customer_id"])
-    return keyed.select("customer_id", "source_customer_id", "full_name", "city", "province",
-                        "account_type", "is_active", "registered_date")
+
+
+def dim_customer(src: Sources) -> DataFrame:
+    """Every source customer; ``is_active`` is always true; keys follow the source id."""
+    return numbered("dim_customer", customer_rows(src.customers))
 
 
 def sold_product_ids(src: Sources) -> DataFrame:
@@ -65,48 +79,49 @@ def sold_product_ids(src: Sources) -> DataFrame:
             .select("product_id").distinct())
 
 
-def dim_product(src: Sources) -> DataFrame:
-    """Products sold at least once, with their category and parent category names."""
+def product_rows(src: Sources) -> DataFrame:
     products = src.products.select("product_id", "product_name", "base_price",
                                    F.col("category_id").alias("_category_id"))
     cats = category_names(src)
-    p = (sold_product_ids(src)
-         .join(products, "product_id", "left")
-         .join(cats, F.col("_category_id") == cats.category_id, "left")
-         .select(F.col("product_id").alias("source_product_id"), "product_name",
-                 "category_name", F.col("parent_category").alias("subcategory_name"),
-                 "base_price", F.lit(True).alias("is_active")))
-    keyed = dense_key(p, "product_id", ["source_product_id"])
-    return keyed.select("product_id", "source_product_id", "product_name", "category_name",
-                        "subcategory_name", "base_price", "is_active")
+    return (sold_product_ids(src)
+            .join(products, "product_id", "left")
+            .join(cats, F.col("_category_id") == cats.category_id, "left")
+            .select(F.col("product_id").alias("source_product_id"), "product_name",
+                    "category_name", F.col("parent_category").alias("subcategory_name"),
+                    "base_price", F.lit(True).alias("is_active")))
 
 
-def dim_location(src: Sources) -> DataFrame:
-    """Shipping (city, province) pairs with the coordinates of their earliest order."""
-    orders = src.shop_orders.where(F.col("shipping_city").isNotNull())
-    first = keep_first(orders, ["shipping_city", "shipping_province"],
+def dim_product(src: Sources) -> DataFrame:
+    """Products sold at least once, with their category and parent category names."""
+    return numbered("dim_product", product_rows(src))
+
+
+def location_rows(orders: DataFrame) -> DataFrame:
+    first = keep_first(orders.where(F.col("shipping_city").isNotNull()), ["shipping_city", "shipping_province"],
                        ["order_date", "order_id"], ["shipping_lat", "shipping_lng"])
     lat, lng = F.col("shipping_lat"), F.col("shipping_lng")
-    loc = first.select(
+    return first.select(
         F.col("shipping_city").alias("city"), F.col("shipping_province").alias("province"),
         F.lit(None).cast("string").alias("postal_code"),
         F.round(lat, 6).cast("decimal(9,6)").alias("latitude"),
         F.round(lng, 6).cast("decimal(9,6)").alias("longitude"),
         (lat.isNotNull() & lng.isNotNull() & (F.abs(lat) > 0.1)).alias("is_valid_coordinates"))
-    keyed = dense_key(loc, "location_id", ["city", "province"])
-    return keyed.select("location_id", "city", "province", "postal_code", "latitude",
-                        "longitude", "is_valid_coordinates")
+
+
+def dim_location(src: Sources) -> DataFrame:
+    """Shipping (city, province) pairs with the coordinates of their earliest order."""
+    return numbered("dim_location", location_rows(src.shop_orders))
+
+
+def payment_method_rows(payments: DataFrame) -> DataFrame:
+    return (payments.select("payment_method", "payment_provider").distinct()
+            .withColumn("payment_type_category", C.payment_type_category("payment_method")))
 
 
 def dim_payment_method(src: Sources) -> DataFrame:
     """Distinct (method, provider) among payments of known orders, with a type category."""
-    pairs = (src.payments.select("order_id", "payment_method", "payment_provider")
-             .join(src.shop_orders.select("order_id"), "order_id", "left_semi")
-             .select("payment_method", "payment_provider").distinct()
-             .withColumn("payment_type_category", C.payment_type_category("payment_method")))
-    keyed = dense_key(pairs, "payment_method_id", ["payment_method", "payment_provider"])
-    return keyed.select("payment_method_id", "payment_method", "payment_provider",
-                        "payment_type_category")
+    return numbered("dim_payment_method", payment_method_rows(
+        src.payments.join(src.shop_orders.select("order_id"), "order_id", "left_semi")))
 
 
 def device_candidates(devices: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -148,8 +163,7 @@ def choose_devices(candidates: DataFrame) -> DataFrame:
 def dim_device(src: Sources) -> DataFrame:
     """One row per fingerprint seen in the device registry, orders or reviews."""
     cands = device_candidates(src.customer_devices, src.shop_orders, src.product_reviews)
-    keyed = dense_key(choose_devices(cands), "device_id", ["device_fingerprint"])
-    return keyed.select(*DIM_DEVICE_COLUMNS)
+    return numbered("dim_device", choose_devices(cands))
 
 
 def upsert_devices(existing: DataFrame, devices: DataFrame, orders: DataFrame,
@@ -164,10 +178,8 @@ def upsert_devices(existing: DataFrame, devices: DataFrame, orders: DataFrame,
     cands = device_candidates(devices, orders, reviews)
     new = (choose_devices(cands)
            .join(existing.select("device_fingerprint"), "device_fingerprint", "left_anti"))
-    top = existing.agg(F.max("device_id")).first()[0] or 0  # one scalar
-    added = dense_key(new, "_n", ["device_fingerprint"]).withColumn(
-        "device_id", (F.col("_n") + F.lit(int(top))).cast("long"))
-    return existing.select(*DIM_DEVICE_COLUMNS).unionByName(added.select(*DIM_DEVICE_COLUMNS))
+    added = next_keys(new.withColumn("device_id", F.lit(None).cast("long")), "device_id", ["device_fingerprint"], existing)
+    return existing.unionByName(added.select(*existing.columns))
 
 
 def device_sightings(src: Sources) -> DataFrame:

@@ -3,8 +3,8 @@
 ``fact_transactions`` resolves every dimension key on the narrow table that
 carries it (customer, location and device on the order, product on the item,
 payment method on the payment) before the order is multiplied by its items,
-payments and shipments.  The multiplied rows are then shuffled once more, by
-a hash bucket of the line key, to number ``transaction_id``.
+payments and shipments.  The multiplied rows are then written once, and
+shuffled by a hash bucket of the line key to number ``transaction_id``.
 """
 
 from __future__ import annotations
@@ -46,14 +46,9 @@ class Dimensions:
         return self._built[name]
 
 
-def transaction_rows(src: Sources, dims: Dimensions, orders: DataFrame | None = None) -> DataFrame:
-    """Fact rows before numbering, with the line's item, payment and shipment ids.
-
-    ``orders`` restricts the build to some orders (an incremental batch); by
-    default every order is built.
-    """
-    orders = src.shop_orders if orders is None else orders
-    o = orders.select("order_id", "customer_id", "order_date", "total_amount",
+def transaction_rows(src: Sources, dims: Dimensions) -> DataFrame:
+    """Fact rows before numbering, with the line's item, payment and shipment ids."""
+    o = src.shop_orders.select("order_id", "customer_id", "order_date", "total_amount",
                       "discount_amount", "shipping_cost", "net_amount", "promo_id",
                       "shipping_city", "shipping_province", "device_fingerprint", "is_flagged")
     o = lookup(o, dims.dim_customer, [("customer_id", "source_customer_id")], "customer_id",
@@ -72,8 +67,25 @@ def transaction_rows(src: Sources, dims: Dimensions, orders: DataFrame | None =
                   "payment_method_id", "payment_key", null_safe=True)
     pays = pays.select("payment_id", "order_id", "payment_key")
     ships = src.shipments.select("shipment_id", "order_id")
-    lines = (o.join(items, "order_id", "left").join(pays, "order_id", "left")
-             .join(ships, "order_id", "left"))
+    return line_columns(o.join(items, "order_id", "left").join(pays, "order_id", "left")
+                        .join(ships, "order_id", "left"))
+
+
+def extract_rows(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """The same rows from a staged transaction extract, whose lines are joined already."""
+    for dim, on, key, alias in (
+            (dims.dim_customer, [("customer_id", "source_customer_id")], "customer_id", "customer_key"),
+            (dims.dim_location, [("shipping_city", "city"), ("shipping_province", "province")], "location_id", "location_key"),
+            (dims.dim_device, [("device_fingerprint", "device_fingerprint")], "device_id", "device_key"),
+            (dims.dim_product, [("product_id", "source_product_id")], "product_id", "product_key"),
+            (dims.dim_payment_method, [("payment_method", "payment_method"), ("payment_provider", "payment_provider")],
+             "payment_method_id", "payment_key")):
+        lines = lookup(lines, dim, on, key, alias, null_safe=len(on) > 1)
+    return line_columns(lines.withColumn("payment_key", F.when(F.col("payment_id").isNotNull(), F.col("payment_key"))))
+
+
+def line_columns(lines: DataFrame) -> DataFrame:
+    """Fact columns of joined lines; an order without items counts as one piece at its total."""
     ghost = F.col("order_item_id").isNull()
     return lines.select(
         "order_id", "order_item_id", "payment_id", "shipment_id", "customer_key",
@@ -90,11 +102,13 @@ def transaction_rows(src: Sources, dims: Dimensions, orders: DataFrame | None =
 TRANSACTION_ORDER = ["order_id", "order_item_id", "payment_id", "shipment_id"]
 
 
+def number_transactions(rows: DataFrame) -> DataFrame:
+    return dense_key(rows, "transaction_id", TRANSACTION_ORDER).select(*FACT_TRANSACTION_COLUMNS)
+
+
 def fact_transactions(src: Sources, dims: Dimensions | None = None) -> DataFrame:
     """One row per order line combination, ghost orders included, numbered 1..N."""
-    dims = dims or Dimensions(src)
-    keyed = dense_key(transaction_rows(src, dims), "transaction_id", TRANSACTION_ORDER)
-    return keyed.select(*FACT_TRANSACTION_COLUMNS)
+    return number_transactions(transaction_rows(src, dims or Dimensions(src)))
 
 
 def fact_reviews(src: Sources, dims: Dimensions | None = None) -> DataFrame:
@@ -136,24 +150,6 @@ def fact_refunds(src: Sources, dims: Dimensions | None = None,
                     different.alias("refund_to_different_account"), "is_flagged")
 
 
-def merge_fact_transactions(existing: DataFrame, batch_orders: DataFrame, src: Sources,
-                            dims: Dimensions) -> DataFrame:
-    """Replace the fact rows of every order in ``batch_orders`` and add new orders.
-
-    ``src`` must see the batch's items, payments and shipments.  Rows of other
-    orders keep their ``transaction_id``; rebuilt rows get fresh ids above the
-    current maximum.  Merging the same batch again yields the same rows.
-    """
-    batch_ids = batch_orders.select("order_id").distinct()
-    kept = existing.join(batch_ids, "order_id", "left_anti")
-    rebuilt = transaction_rows(src, dims, orders=batch_orders)
-    top = kept.agg(F.max("transaction_id")).first()[0] or 0  # one scalar
-    numbered = dense_key(rebuilt, "_n", TRANSACTION_ORDER).withColumn(
-        "transaction_id", (F.col("_n") + F.lit(int(top))).cast("long"))
-    return kept.select(*FACT_TRANSACTION_COLUMNS).unionByName(
-        numbered.select(*FACT_TRANSACTION_COLUMNS))
-
-
 def ghost_orders(src: Sources) -> DataFrame:
     """Orders with no order lines; the transaction fact gives each one a single line."""
     items = src.order_items.select("order_id").where(F.col("order_id").isNotNull())

@@ -143,6 +143,34 @@ def refund_velocity(src: Sources, factor: int = 2, min_refunds: int = 2) -> Data
                                      F.col("prior_months").cast("long"), "prior_refunds")
 
 
+def refund_clusters(src: Sources, days: int = 1, least: int = 2) -> DataFrame:
+    """Runs of refunds to one account in which none came more than ``days`` times 24 hours after the one before.
+
+    Refunds of one calendar day always belong together, so they are summed up
+    first; even an account with very many refunds has a row for each day only.
+    """
+    keys = ["refund_to_account", "day"]
+    refunds = (src.refund_records.where("refund_to_account IS NOT NULL AND created_at IS NOT NULL")
+               .withColumn("day", F.to_date("created_at")))
+    daily = refunds.groupBy(*keys).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("refunds"),
+        F.sum("refund_amount").alias("amount"), C.count_true("is_flagged").alias("flagged"))
+    account = Window.partitionBy("refund_to_account").orderBy("day")
+    begins = F.col("first") > F.lag("last").over(account) + F.expr(f"INTERVAL {24 * days} HOURS")
+    daily = (daily.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+             .withColumn("cluster", F.sum("begins").over(account)))
+    cluster = ["refund_to_account", "cluster"]
+    customers = (refunds.where("customer_id IS NOT NULL").select(*keys, "customer_id").distinct()
+                 .join(daily.select(*keys, "cluster"), keys)
+                 .groupBy(*cluster).agg(F.count_distinct("customer_id").alias("customers")))
+    clusters = daily.groupBy(*cluster).agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("refunds").alias("refunds"),
+        C.sum_or_zero("amount").alias("refund_amount"), F.sum("flagged").alias("flagged_refunds"))
+    return clusters.where(F.col("refunds") >= least).join(customers, cluster, "left").select(
+        "refund_to_account", "started_at", "ended_at", "refunds", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
+        "refund_amount", "flagged_refunds")
+
+
 def order_reconciliation(src: Sources) -> DataFrame:
     """Orders whose amounts differ between header, order lines and payments received.
 

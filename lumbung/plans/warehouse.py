@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from lumbung.plans import quality as Q
 from lumbung.plans import summary as SM
 from lumbung.plans.extracts import (customers_extract, devices_extract, extract_refunds,
                                     extract_transactions, reviews_extract)
+from lumbung.plans.staged import StagedPlans
 from lumbung.sources.sinks import Warehouse, overwrite_table, write_counted
 from lumbung.sources.tables import Sources
 
@@ -51,7 +54,7 @@ def _step(wh: Warehouse, run_id: str, table: str, build) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
-def _steps(wh: Warehouse, run_id: str, builds: dict, workers: int = 8) -> dict[str, DataFrame]:
+def steps(wh: Warehouse, run_id: str, builds: dict, workers: int = 8) -> dict[str, DataFrame]:
     """Run independent steps as concurrent Spark jobs (one thread each submits its job).
 
     Steps of one group never read each other's output, so running them
@@ -65,23 +68,42 @@ def _steps(wh: Warehouse, run_id: str, builds: dict, workers: int = 8) -> dict[s
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_tables(spark: SparkSession, src: Sources, wh: Warehouse, run_id: str,
+class SourcePlans:
+    """How each dimension and fact follows from the source tables."""
+
+    def __init__(self, src: Sources):
+        self.src = src
+
+    def dimensions(self) -> dict[str, Callable[[], DataFrame]]:
+        return {name: partial(getattr(D, name), self.src) for name in DIMENSIONS[1:]}
+
+    def facts(self, built: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+        dims = FT.Dimensions(self.src, **built)
+        return {name: partial(getattr(FT, name), self.src, dims) for name in FACTS}
+
+
+def build_star(spark: SparkSession, plans: SourcePlans | StagedPlans, wh: Warehouse, run_id: str,
+               calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> dict[str, DataFrame]:
+    """Build (or resume) the calendar, dimensions and facts of one run; facts look keys up in the written dimensions."""
+    t = steps(wh, run_id, {"dim_date": lambda: D.dim_date(spark, *calendar)} | plans.dimensions())
+    return t | steps(wh, run_id, plans.facts({name: t[name] for name in DIMENSIONS[1:]}))
+
+
+def build_tables(spark: SparkSession, plans: SourcePlans | StagedPlans, wh: Warehouse, run_id: str,
                  calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> dict[str, DataFrame]:
-    """Build (or resume) the ten tables of one run; returns them as read back.
+    """Build (or resume) the ten tables of one run, the summary last; returns them as read back."""
+    t = build_star(spark, plans, wh, run_id, calendar)
+    return t | steps(wh, run_id, {"agg_daily_fraud_summary": lambda: SM.daily_fraud_summary(
+        *(t[name] for name in FACTS), t["dim_location"], t["dim_customer"])})
+
+
+def new_run_id() -> str:
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    Order: calendar and dimensions, then facts (which look keys up in the
-    written dimensions), then the summary.
-    """
-    dim_builds = {"dim_date": lambda: D.dim_date(spark, *calendar)}
-    dim_builds.update({n: (lambda n=n: getattr(D, n)(src)) for n in DIMENSIONS[1:]})
-    t = _steps(wh, run_id, dim_builds)
-    dims = FT.Dimensions(src, **{n: t[n] for n in DIMENSIONS[1:]})
-    t.update(_steps(wh, run_id, {n: (lambda n=n: getattr(FT, n)(src, dims)) for n in FACTS}))
-    t["agg_daily_fraud_summary"] = _step(
-        wh, run_id, "agg_daily_fraud_summary",
-        lambda: SM.daily_fraud_summary(t["fact_transactions"], t["fact_reviews"],
-                                       t["fact_refunds"], t["dim_location"], t["dim_customer"]))
-    return t
+
+def declared(table: str, rows: DataFrame) -> DataFrame:
+    """Rows that fit in the types that the warehouse declares."""
+    return rows.select(*(F.col(c.name).cast("string" if c.width else c.published).alias(c.name) for c in S.WAREHOUSE[table]))
 
 
 CHECKS = ["not_null", "unique", "foreign_keys", "ranges", "widths"]
@@ -118,23 +140,31 @@ def warehouse_refresh(spark: SparkSession, src: Sources, root: str, run_id: str
     run nor one over another source is ever published by a later call.  Only
     naming a stopped run by its ``run_id`` resumes it; the caller vouches that
     the source is the same (``Warehouse.unpublished_runs`` lists them).  With ``strict`` any
-    violation raises ``QualityError`` before publishing; otherwise violations
-    are recorded in the run's check report and the run is published.  The
-    report of row counts and metrics is written with the run.
+    violation raises ``QualityError`` before publishing, and the run can never
+    be published later; without any, the declared column types are published.
+    Otherwise violations are recorded in the run's check report and the run is
+    published as built.  The report of row counts and metrics is written with
+    the run.
     """
     wh = Warehouse(spark, root)
-    run_id = run_id or f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    tables = build_tables(spark, src, wh, run_id, calendar)
-    checks = _steps(wh, run_id, check_builds(tables, src))
+    run_id = run_id or new_run_id()
+    if wh.is_rejected(run_id):
+        raise QualityError(f"run {run_id} was rejected; start a new one")
+    tables = build_tables(spark, SourcePlans(src), wh, run_id, calendar)
+    checks = steps(wh, run_id, check_builds(tables, src))
     report = checks["_check_not_null"]
     for name in list(checks)[1:]:
         report = report.unionByName(checks[name])
     bad = Q.failed_rules(report)
     if strict and not bad.isEmpty():
+        wh.reject(run_id)
         raise QualityError(f"run {run_id} not published: "
                            + "; ".join(f"{r.table_name} {r.rule}={r.violations}"
                                        for r in bad.collect()))
-    _steps(wh, run_id, {
+    if strict:
+        for name in S.WAREHOUSE_TABLES:
+            write_counted(declared(name, tables[name]), wh.published_path(run_id, name), sort_within=_SORT.get(name))
+    steps(wh, run_id, {
         "_report_row_counts": lambda: Q.quality_row_counts(
             spark, {n: tables[n] for n in S.WAREHOUSE_TABLES}),
         "_report_metrics": lambda: Q.quality_metrics(
@@ -172,11 +202,9 @@ def load_warehouse(spark: SparkSession, src: Sources, target: str,
         with ThreadPoolExecutor(max_workers=len(builds)) as pool:
             return list(pool.map(lambda kv: load(*kv), builds.items()))
 
-    dim_builds = {"dim_date": lambda: D.dim_date(spark, *calendar)}
-    dim_builds.update({n: (lambda n=n: getattr(D, n)(src)) for n in DIMENSIONS[1:]})
-    rows = load_all(dim_builds)
-    dims = FT.Dimensions(src, **{n: spark.read.parquet(f"{root}/{n}") for n in DIMENSIONS[1:]})
-    rows += load_all({n: (lambda n=n: getattr(FT, n)(src, dims)) for n in FACTS})
+    plans = SourcePlans(src)
+    rows = load_all({"dim_date": lambda: D.dim_date(spark, *calendar)} | plans.dimensions())
+    rows += load_all(plans.facts({n: spark.read.parquet(f"{root}/{n}") for n in DIMENSIONS[1:]}))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
@@ -205,10 +233,6 @@ def stage_extracts(spark: SparkSession, src: Sources, stage_root: str) -> DataFr
     return spark.createDataFrame(rows, "extract_name string, row_count bigint")
 
 
-def read_staged(spark: SparkSession, stage_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{stage_root.rstrip('/')}/{name}")
-
-
 def published_row_counts(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return wh.read("_report_row_counts").select("table_name", "row_count").where(
@@ -228,3 +252,19 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     for table in S.WAREHOUSE_TABLES:
         wh.read(table, run_id).createOrReplaceTempView(table)
     return list(S.WAREHOUSE_TABLES)
+
+
+def register_tables(spark: SparkSession, root: str, database: str) -> list[str]:
+    """Register the published run's tables in the catalog, each with its comment; data stays where it is.
+
+    Tables published in their declared types are declared with them, bounded
+    text included.  Call again after the next publish.
+    """
+    wh = Warehouse(spark, root)
+    run_id = wh.published_run()
+    for table in S.WAREHOUSE_TABLES:
+        path = wh.readable_path(run_id, table)
+        schema = S.declared_schema(table) if path == wh.published_path(run_id, table) else spark.read.parquet(path).schema
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema, description=S.TABLE_COMMENTS[table])
+    return list(S.WAREHOUSE_TABLES)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
                                IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType, TimestampType)
+                               TimestampNTZType, TimestampType, VarcharType)
 
 MONEY = "decimal(15,2)"
 COORD = "decimal(10,7)"
@@ -123,6 +123,10 @@ SOURCE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "order_promos": [
         ("order_promo_id", "bigint"), ("order_id", "bigint"), ("promo_id", "bigint"), ("applied_at", TS),
     ],
+    "profile_changes": [
+        ("change_id", "bigint"), ("customer_id", "bigint"), ("changed_field", "string"),
+        ("ip_address", "string"), ("changed_at", TS),
+    ],
 }
 
 SOURCE_SCHEMAS: dict[str, StructType] = {t: ddl(c) for t, c in SOURCE_COLUMNS.items()}
@@ -287,17 +291,24 @@ WAREHOUSE_REFERENCES: list[tuple[str, str, str, str]] = [
 ]
 
 
-def built_schema(table: str) -> StructType:
-    """Schema of a warehouse table as the jobs build it (source precision)."""
-    return ddl([(c.name, c.built) for c in WAREHOUSE[table]])
+# What each table is for, published with it.
+TABLE_COMMENTS = {
+    "dim_date": "One row for each calendar day, with weekend and holiday flags, to follow fraud over time",
+    "dim_customer": "Customers of the shop, with home city and account type, to break fraud down by who buys",
+    "dim_product": "Products sold at least once, with their category and its parent, to break fraud down by goods",
+    "dim_location": "Places that orders are shipped to; is_valid_coordinates is false where coordinates are missing or implausible",
+    "dim_payment_method": "Ways to pay with their provider and kind, to compare fraud between payment channels",
+    "dim_device": "Devices by fingerprint, with their system and address; is_flagged marks those under suspicion before",
+    "fact_transactions": "Order lines with keys of all dimensions; amounts of an order repeat on each of its lines",
+    "fact_reviews": "Product reviews, to find fake ones and manipulated ratings",
+    "fact_refunds": "Refund requests, to find abuse and refunds to accounts of others",
+    "agg_daily_fraud_summary": "Share and amount of flagged transactions, reviews and refunds by day and city",
+}
 
 
-def published_type(table: str, column: str) -> str:
-    """Spark type a column is narrowed to on a strict publish (varchar becomes string)."""
-    for c in WAREHOUSE[table]:
-        if c.name == column:
-            return "string" if c.width is not None else c.published
-    raise KeyError(f"{table}.{column}")
+def declared_schema(table: str) -> StructType:
+    """The types that the warehouse declares, bounded text included."""
+    return StructType([StructField(c.name, VarcharType(c.width) if c.width else spark_type(c.published), True) for c in WAREHOUSE[table]])
 
 
 def required_columns(table: str) -> list[str]:

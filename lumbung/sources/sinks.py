@@ -1,4 +1,4 @@
-"""Writing tables: appends by column name, full refreshes, staged runs and atomic publishing.
+"""Writing tables: full refreshes, runs in folders of their own, and atomic publishing.
 
 A *run* writes every table under its own folder.  Publishing a run creates
 one new, empty marker file named after it; readers resolve the newest marker.
@@ -67,25 +67,6 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
     return int(obs.get.get("rows", 0))
 
 
-def append_by_name(batch: DataFrame, target: str) -> int:
-    """Append ``batch`` to the Parquet table at ``target``, matching columns by name.
-
-    The batch may list its columns in any order; each is cast to the target's
-    type.  Returns the rows appended; an empty batch writes no file.  The
-    append commits as one Spark job: its files appear together or not at all.
-    """
-    spark = batch.sparkSession
-    schema = spark.read.parquet(target).schema
-    missing = [f.name for f in schema.fields if f.name not in batch.columns]
-    extra = [c for c in batch.columns if c not in schema.fieldNames()]
-    if missing or extra:
-        raise ValueError(f"batch does not match target: missing {missing}, unexpected {extra}")
-    aligned = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if aligned.isEmpty():
-        return 0
-    return write_counted(aligned, target, mode="append")
-
-
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` (an empty table is still written with its schema)."""
     return write_counted(df, path, mode="overwrite")
@@ -107,20 +88,50 @@ class Warehouse:
     def is_done(self, run_id: str, table: str) -> bool:
         return exists(self.spark, f"{self.table_path(run_id, table)}/_SUCCESS")
 
+    def published_path(self, run_id: str, table: str) -> str:
+        """Where a run keeps a table in its declared types, if it publishes those."""
+        return f"{self.run_dir(run_id)}/published/{table}"
+
+    def quarantine_path(self, run_id: str, table: str) -> str:
+        return f"{self.run_dir(run_id)}/quarantine/{table}"
+
+    def quarantined(self, table: str, run_id: str | None = None) -> DataFrame:
+        """The rows that a run set aside (the published one by default), with the rules they broke."""
+        return self.spark.read.parquet(self.quarantine_path(run_id or self.published_run(), table))
+
+    def reject(self, run_id: str) -> None:
+        """Bar a run from ever being published."""
+        if not self.is_rejected(run_id):
+            touch(self.spark, f"{self.root}/_rejected/{run_id}")
+
+    def is_rejected(self, run_id: str) -> bool:
+        return exists(self.spark, f"{self.root}/_rejected/{run_id}")
+
     def publish(self, run_id: str) -> None:
+        if self.is_rejected(run_id):
+            raise ValueError(f"run {run_id} was rejected")
         touch(self.spark, f"{self.root}/_published/{time.time_ns():020d}_{run_id}")
 
     def current_run(self) -> str | None:
         names = [n for n in list_names(self.spark, f"{self.root}/_published") if "_" in n]
         return names[-1].split("_", 1)[1] if names else None
 
+    def published_run(self) -> str:
+        run_id = self.current_run()
+        if run_id is None:
+            raise FileNotFoundError(f"nothing published under {self.root}")
+        return run_id
+
     def unpublished_runs(self) -> list[str]:
+        """Runs that stopped before they were published and may be resumed."""
         published = {n.split("_", 1)[1] for n in list_names(self.spark, f"{self.root}/_published")
                      if "_" in n}
-        return [r for r in list_names(self.spark, f"{self.root}/runs") if r not in published]
+        return [r for r in list_names(self.spark, f"{self.root}/runs") if r not in published and not self.is_rejected(r)]
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.current_run()
-        if run_id is None:
-            raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(self.table_path(run_id, table))
+        run_id = run_id or self.published_run()
+        return self.spark.read.parquet(self.readable_path(run_id, table))
+
+    def readable_path(self, run_id: str, table: str) -> str:
+        typed = self.published_path(run_id, table)
+        return typed if exists(self.spark, f"{typed}/_SUCCESS") else self.table_path(run_id, table)

@@ -82,3 +82,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work folder for one run of one job."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the work folder and read back, for plans that would evaluate it more than once."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

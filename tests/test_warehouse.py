@@ -43,6 +43,10 @@ def test_strict_run_with_violations_publishes_nothing(spark, sf0001):
     with pytest.raises(W.QualityError):
         W.warehouse_refresh(spark, src, root, run_id="strict-run", strict=True)
     assert Warehouse(spark, root).current_run() == before
+    with pytest.raises(W.QualityError):
+        W.warehouse_refresh(spark, src, root, run_id="strict-run")
+    with pytest.raises(ValueError):
+        Warehouse(spark, root).publish("strict-run")
 
 
 def test_rejected_run_is_not_published_by_the_next_one(spark, sf0001):
@@ -96,7 +100,7 @@ def test_stage_extracts(spark, sf0001):
     assert got == again
     assert got["transactions"] == jobs.extract_transactions(spark, sf0001).count()
     assert got["refunds"] == jobs.extract_refunds(spark, sf0001).count()
-    staged = W.read_staged(spark, stage, "reviews")
+    staged = spark.read.parquet(f"{stage}/reviews")
     assert staged.exceptAll(src.product_reviews).count() == 0
 
 
