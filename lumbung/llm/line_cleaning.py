@@ -8,11 +8,12 @@ that is very short or repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.texts import pick
-from lumbung.sources.tables import work_dir
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -70,14 +71,18 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     return places.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Measures of each text, the verdict ``kept``, and ``cleaned``: its text without the failing lines.
 
-    One row for each row of ``docs``, repeated ones too.  A null or empty text
-    measures 0 and is rejected; other columns are ignored.  To filter by the
-    verdict use ``kept_ids``.
+    A text without any is left as it is, blank lines included.  One row for
+    each row of ``docs``, repeated ones too, with its own columns that ``also``
+    names.  A null or empty text measures 0 and is rejected; other columns are
+    ignored.  Write the result before filtering by the verdict: Spark would move
+    the filter below the columns it is made of, and compute those again for
+    every word.
     """
-    texts = pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = pick(docs, "doc_id", "text", *also).select(
+        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *also)
     lines = F.filter(F.split("text", "\n"), lambda line: without(line, SPACE) != "")
     split = texts.withColumns({"words": words_of("text"), "lines": lines})
     measured = with_repeats(split).withColumns({
@@ -86,21 +91,12 @@ def judge(docs: DataFrame) -> DataFrame:
         "n_symbols": (F.length("text") - F.length(without("text", SYMBOLS))).cast("long"),
         "different": F.array_distinct("lines"),
     })
-    cleaned = measured.withColumns({
+    good = measured.withColumn("good", F.filter("different", lambda line: ~fails(line)))
+    cleaned = good.withColumns({
         "n_dup_lines": (F.size("lines") - F.size("different")).cast("long"),
-        "cleaned": F.array_join(F.filter("different", lambda line: ~fails(line)), "\n"),
+        "cleaned": F.when(F.size("good") == F.size("lines"), F.col("text")).otherwise(F.array_join("good", "\n")),
         "base_failed": (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
     })
     enough = 100 * F.length(without("cleaned", SPACE)) >= (100 - MOST_LOST) * F.col("word_chars")
     return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                          (~F.col("base_failed") & enough).alias("kept"), "cleaned")
-
-
-def kept_ids(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of the documents that are kept.
-
-    The verdicts are written first: Spark would move a filter on them below the
-    columns they are made of, and compute those again for every word.
-    """
-    work_dir(docs.sparkSession)
-    return judge(docs).select("doc_id", "kept").checkpoint().where("kept").select("doc_id")
+                          (~F.col("base_failed") & enough).alias("kept"), "cleaned", *also)

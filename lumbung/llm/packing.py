@@ -25,25 +25,30 @@ from lumbung.llm.texts import slices, whole_texts
 
 SEQUENCE = 2048
 GROUP_DOCS = 2000
-WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-# Of several white spaces before a word the last one belongs to the word; the rule costs time where it isn't needed.
-SPACED_WORDS = WORDS + r"|\s+(?!\S)|\s+"
-SPACES = re.compile(r"\s\s+\S")
+WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# White space as the vocabulary's rules know it; Python's own class has a few control characters more.
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+END = "<|endoftext|>"
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """Encoders for texts without and with repeated white space; the id after the last rank ends a text."""
+def byte_bpe(ranks: bytes) -> tiktoken.Encoding:
+    """The encoder; the id after the last rank ends a text."""
     by_bytes = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    special = {"<|endoftext|>": len(by_bytes)}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=by_bytes, special_tokens=special)
-                 for name, pattern in (("plain", WORDS + r"|\s+"), ("spaced", SPACED_WORDS)))
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=by_bytes, special_tokens={END: len(by_bytes)})
 
 
 def token_ids(text: str, ranks: bytes) -> np.ndarray:
-    """The ids of a text as unsigned 32-bit integers."""
-    plain, spaced = byte_bpe(ranks)
-    return (spaced if SPACES.search(text) else plain).encode_to_numpy(text, allowed_special="all")
+    """The ids of a text as unsigned 32-bit integers.
+
+    Of several white spaces before a word the last one belongs to the word.  A
+    pattern that looks ahead for it takes too long, or too much memory, where
+    white space is very long, so texts are parted at these places instead.
+    """
+    cuts = [end - 1 for end in (run.end() for run in SPACES.finditer(text)) if end < len(text) and not text.startswith(END, end)]
+    parts = [text[begin:end] for begin, end in zip([0, *cuts], [*cuts, len(text)])]
+    ids = [byte_bpe(ranks).encode_to_numpy(part, allowed_special="all") for part in parts]
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
 def count_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -107,7 +112,7 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int = 1, length: int = SEQUENCE,
     groups = max(1, round(docs.count() / group_docs))
     counted = whole_texts(docs).mapInArrow(
         partial(count_batches, ranks=ranks, end_id=end_id, length=length), "doc_id long, doc_tokens long, crcs array<long>")
-    return (counted.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "doc_tokens", "crcs"), F.lit(groups)))
+    return (counted.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
             .groupBy("pack_group").applyInPandas(
                 lambda group: pack_group(group, length),
                 "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))

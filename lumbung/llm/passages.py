@@ -8,6 +8,7 @@ without being sent.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import compress
@@ -23,6 +24,7 @@ from lumbung.llm.texts import given_id, keyed_texts, slices
 
 WINDOW = 20
 ANCHOR = 5
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -90,7 +92,15 @@ def later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "crc", "begin", "end"])
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def without_words(text: str, gone: np.ndarray) -> str:
+    """The text without the words that are ``gone`` and the white space after them."""
+    starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+    turns = np.flatnonzero(np.diff(gone, prepend=True, append=True)).tolist()  # where kept words begin and end, in turn
+    pieces = [text[starts[begin]:starts[end]] for begin, end in zip(turns[::2], turns[1::2])]
+    return text[:starts[0]] + "".join(pieces)
+
+
+def cut_batches(batches: Iterator[pa.RecordBatch], names: list[str], layout: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
         for text, begins, ends in cuts_by_text(batch):
@@ -99,16 +109,22 @@ def cut_batches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator
             if begins is not None:
                 gone = covered(begins, ends, size)
                 words, removed = compress(words, (~gone).tolist()), int(gone.sum())
-            rows.append((size, removed, b" ".join(words).decode()))
+            if layout:
+                rows.append((size, removed, without_words(text, gone) if removed else text))
+            else:
+                rows.append((size, removed, b" ".join(words).decode()))
         words, removed, kept = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [*map(batch.column, names), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             [*names, "n_words", "n_removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, also: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, also: Sequence[str] = (),
+                             layout: bool = False) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: the words left of each text, with a space between.
 
+    With ``layout`` they keep the white space that they had after them.
+
     Earlier means a smaller ``doc_id`` (null first), or the same document and
     an earlier place.  Rows that repeat an id and its text are one document and
     get the same result each, with their own columns that ``also`` names; a null
@@ -121,5 +137,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
         partial(run_batches, **sizes),
         "key long, doc long, crc long, begin long, end long, hashes binary")
     return (with_removals(rows, compare(found, partial(later_windows, window=window)))
-            .mapInArrow(partial(cut_batches, names=names), rows.select(names).withColumns(measures).schema)
+            .mapInArrow(partial(cut_batches, names=names, layout=layout), rows.select(names).withColumns(measures).schema)
             .select(given_id(), *measures, *also))

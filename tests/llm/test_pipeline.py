@@ -38,6 +38,24 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept["secret scans"].keys()
 
 
+def test_lines_that_fail_go_and_other_columns_stay(spark):
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghilmnorstu", k=pick.randint(2, 9))) for _ in range(3000)]
+    prose = lambda n: "\n\n".join(" ".join(pick.choices(words, k=12)).capitalize() + "." for _ in range(n))
+    page = prose(20)
+    names = ["row", "row_key", "given_id", "kept", "n_words", "redacted", "words", "doc", "crc", "component_id", "a.b"]
+    schema = COLUMNS + "".join(f", `{name}` string" for name in names)
+    row = lambda i, text: (i, text, "en", "web", len(text or ""), *(f"{name} {i}" for name in names))
+    menu = "Home | News | Sport | Contact\nAccept all cookies\n"
+    docs = spark.createDataFrame([row(1, menu + page), row(2, other := prose(20)), row(3, None)], schema)
+    empty = spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = stage(spark, docs, "").checkpoint(), stage(spark, empty, "").checkpoint()
+        assert docs.schema == empty.schema and docs.columns == [field.split()[0].strip("`") for field in schema.split(", ")]
+    assert sorted(map(tuple, docs.collect())) == [row(1, page.replace("\n\n", "\n")), row(2, other)]
+    assert empty.isEmpty() and dict(corpus_pipeline.STAGES)["packing"](spark, empty, "").isEmpty()
+
+
 def test_missing_and_repeated_ids(spark):
     pick = random.Random(5)
     words = ["".join(pick.choices("abcdefghilmnorstu", k=pick.randint(2, 9))) for _ in range(3000)]
@@ -56,6 +74,6 @@ def test_missing_and_repeated_ids(spark):
     single = [(None, b), (1, c), (2, d), (2, secret), texts[8], (7, a)]
     assert result("near duplicates", good) == sorted(single, key=str)
     again = [*single, (1, c), (None, b), (9, (new := prose(10)) + "\n" + d)]
-    assert result("repeated passages", again) == sorted([*again[:-1], (9, " ".join(new.split()))], key=str)
+    assert result("repeated passages", again) == sorted([*again[:-1], (9, new + "\n")], key=str)
     assert result("secret scans", again) == sorted(
         [(i, text.replace('password = "hunter2hunter2', "[SECRET]")) for i, text in again], key=str)

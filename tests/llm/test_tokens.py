@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -100,6 +101,19 @@ def test_packing(docs, no_docs, rows, tokenizer_dir):
     assert packing.pack(no_docs, ranks).count() == 0
 
 
+def test_ids_around_any_white_space_equal_the_library(tokenizer_dir):
+    library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    pick = random.Random(8)
+    parts = ["a", "Bc", "'s", "12", "!?", "é", "日", "<|endoftext|>", *" \n\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u2003\u2028\u3000\u200b"]
+    texts = ["".join(pick.choices(parts, weights=[1] * 8 + [2] * 16, k=pick.randint(1, 12))) for _ in range(5000)]
+    texts += ["x" + space * 300_000 + end for space in " \n" for end in ("y", "")] + ["a\n\n\x1c"]
+    for text in texts:
+        assert packing.token_ids(text, ranks).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:40])
+    assert len(packing.token_ids("x" + " " * 2_000_000 + "y", ranks)) > 2
+
+
 def test_first_fit_decreasing():
     sizes = np.random.default_rng(4).integers(1, 101, 300)
     bins, offsets = packing.first_fit_decreasing(sizes, 100)
