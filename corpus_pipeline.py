@@ -1,4 +1,9 @@
-"""Clean a corpus and pack it for training: each stage works on all that the one before kept."""
+"""Clean a corpus and pack it for training: each stage works on all that the one before kept.
+
+A null text counts as empty, ids may be missing or repeated, and other columns
+of a row go through every stage unchanged, whatever their names.  An empty
+table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -9,54 +14,73 @@ from pyspark.sql import functions as F
 
 from lumbung.llm import line_cleaning, packing, passages, secrets, simhash
 from lumbung.llm.queries import documents, tokenizer_file
-from lumbung.sources.tables import fresh_dir
+from lumbung.sources.tables import fresh_dir, stored
+
+
+def named(name: str) -> Column:
+    return F.col(f"`{name}`")
+
 
+def carried(docs: DataFrame, doc_id: str | Column = "doc_id") -> DataFrame:
+    """``doc_id``, ``text``, and all other columns of a row in one, ``row``, so that no name can clash with an operator's."""
+    key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    return docs.select(key.alias("doc_id"), "text", F.struct(*(named(name) for name in docs.columns if name != "text")).alias("row"))
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, equal only for rows that are equal; ids may be missing or repeated."""
-    return docs.withColumn("row_key", F.xxhash64(F.struct(*(F.struct(F.col(name).isNull(), name) for name in docs.columns))))
 
+def restored(rows: DataFrame, text: str | Column, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with a new text and its length."""
+    text = F.col(text) if isinstance(text, str) else text
+    new = {"text": text, "n_chars": F.length(text)}
+    return rows.select(*(new.get(field.name, F.col(f"row.`{field.name}`")).cast(field.dataType).alias(field.name) for field in docs.schema))
 
-def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(columns)
+
+def row_key(docs: DataFrame) -> Column:
+    """Equal only for rows that are equal; ids may be missing or repeated."""
+    return F.xxhash64(F.struct(*(F.struct(named(name).isNull(), named(name)) for name in docs.columns)))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rows = with_keys(docs)
-    kept = line_cleaning.kept_ids(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, without the lines that fail them.
+
+    Repeated rows are judged each; null and empty texts are rejected.
+    """
+    judged = line_cleaning.judge(carried(docs), also=["row"]).select("kept", "cleaned", "row")
+    return restored(stored(judged, "judged").where("kept"), "cleaned", docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates, that with the smallest id; one without an id only if none has any."""
-    rows = with_keys(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = (groups.join(rows.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id")
-             .agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
-    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest id; one without an id only if none has any.
+
+    Of repeated rows one stays, of different rows with that id the one whose hash is smallest.
+    """
+    rows = carried(docs, row_key(docs))
+    groups = simhash.near_duplicates(rows).select("doc_id", "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    first = (groups.join(rows.select("doc_id", F.col("row.doc_id").alias("id")).distinct(), "doc_id").groupBy("component_id")
+             .agg(F.min(order)["doc_id"].alias("doc_id")).select("doc_id"))
+    return restored(rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "text", docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occurred before; those of which nothing is left go."""
-    # Each text without an id counts as a document of its own, with a negative number.
+    """Documents without the passages that occurred before; those of which nothing is left go.
+
+    Repeated rows are one document.  Each text without an id is a document of
+    its own, and comes before those with one.
+    """
     own_id = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-2**63)))
-    rows = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": own_id})
-    also = ["given_id", *(name for name in docs.columns if name != "doc_id")]
-    left = passages.remove_repeated_passages(rows, also=also).where("n_removed < n_words").withColumn("doc_id", F.col("given_id"))
-    return with_text(left, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")), docs.columns)
+    left = passages.remove_repeated_passages(carried(docs, own_id), also=["row"], layout=True)
+    return restored(left.where("n_removed < n_words"), "kept", docs)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with every secret replaced by a mark."""
-    redacted = secrets.redact(docs, also=[name for name in docs.columns if name != "doc_id"])
-    return with_text(redacted, F.coalesce("redacted", "text"), docs.columns)
+    """Documents with every secret replaced by a mark; each row is scanned for itself."""
+    rows = carried(docs).withColumn("text", F.coalesce("text", F.lit("")))
+    redacted = secrets.redact(rows, also=["text", "row"])
+    return restored(redacted, F.coalesce("redacted", "text"), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the pieces of the documents lie in training sequences."""
+    """Where the pieces of the documents lie in training sequences; each row is packed for itself."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
