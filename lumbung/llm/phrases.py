@@ -4,8 +4,8 @@ A phrase of several words can only be frequent if both phrases that lack one
 of its end words are.  So a set of phrases believed to be frequent has a
 border: phrases outside it whose shorter parts are all within.  The sample
 yields a first set.  A pass over all texts counts the set and its border; a
-frequent phrase on the border shows that the set was too small, joins it, and
-another pass counts what that adds.  When no border phrase is frequent, every
+frequent phrase on the border shows that the set was too small and joins it.
+Another pass counts all longer phrases around such ones that may be frequent.  When no border phrase is frequent, every
 frequent phrase has been counted exactly, whatever the sample was like.
 
 Tasks know the set as a bit table of fixed size, sent in compressed form.
@@ -82,11 +82,13 @@ def within(marks: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes | None) -> Iterator[pa.RecordBatch]:
+def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes | None, ahead: bool) -> Iterator[pa.RecordBatch]:
     """Counts of phrases in the set ``known``, with their words, and on its border, by their marks alone.
 
     What a pass with the set ``before`` has counted is left out.  The first
     pass, which has none, also counts all words of a language as the phrase "".
+    Later ones may look ``ahead``: they take phrases that they count for the
+    first time as frequent, and so count longer ones in the same pass.
     """
     now = np.frombuffer(zlib.decompress(known), np.uint8)
     old = np.frombuffer(zlib.decompress(before), np.uint8) if before else now
@@ -104,14 +106,17 @@ def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes
             begin, until = min(WORDS_AT_ONCE, len(codes) - first), first + WORDS_AT_ONCE + LONGEST - 1
             code, part = codes[first:until], piece[first:until]
             word = joined(lang_marks[text[first:until]], word_marks[code])
-            marks, may, did = word, np.ones(len(word), bool), np.full(len(word), before is not None)
+            # Phrases whose shorter parts are in the set, may be in it, and were in the set before.
+            marks, sure, may, did = word, np.ones(len(word), bool), np.ones(len(word), bool), np.full(len(word), before is not None)
+            look = ahead and before is not None
             for length in range(1, LONGEST + 1):
                 if length > 1:
                     ends = len(word) - length + 1
                     if ends <= 0:
                         break
                     one_piece = part[:ends] == part[length - 1:]
-                    may, did = (inner[:ends] & inner[1:ends + 1] & one_piece for inner in (may & in_now, did & in_old))
+                    sure, may, did = (inner[:ends] & inner[1:ends + 1] & one_piece for inner in (
+                        sure & in_now, may & (in_now | ~did) if look else sure & in_now, did & in_old))
                     marks = joined(marks[:ends], word[length - 1:])
                 in_now = np.zeros(len(marks), bool)
                 in_now[may] = within(marks[may], now)
@@ -119,7 +124,7 @@ def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes
                 if before is not None:
                     in_old[did] = within(marks[did], old)
                 starts = np.arange(len(marks)) < begin
-                named = np.flatnonzero(may & in_now & ~(did & in_old) & starts)
+                named = np.flatnonzero(sure & in_now & ~(did & in_old) & starts)
                 _, where, times = np.unique(marks[named], return_index=True, return_counts=True)
                 places = named[where]
                 parts = [different.take(pa.array(code[places + i])).to_pylist() for i in range(length)]
@@ -127,7 +132,7 @@ def count_batches(batches: Iterator[pa.RecordBatch], known: bytes, before: bytes
                     yield pa.RecordBatch.from_pydict({
                         "lang": [langs[i] for i in text[first + places]], "phrase": [b" ".join(words).decode() for words in zip(*parts)],
                         "mark": [None] * len(places), "times": times}, schema=SCHEMA)
-                border, times = np.unique(marks[may & ~in_now & ~did & starts], return_counts=True)
+                border, times = np.unique(marks[may & ~(sure & in_now) & ~did & starts], return_counts=True)
                 if len(border):
                     none = pa.nulls(len(border), pa.string())
                     yield pa.RecordBatch.from_arrays([none, none, pa.array(border.view(np.int64)), pa.array(times)], schema=SCHEMA)
@@ -145,18 +150,19 @@ def with_bits(table: bytes, marks: DataFrame) -> bytes:
     return zlib.compress(bits.tobytes(), 1)
 
 
-def frequent_phrases(texts: DataFrame, least: int, proposed: bytes, folder: str) -> tuple[DataFrame, bytes]:
+def frequent_phrases(texts: DataFrame, least: int, proposed: bytes, folder: str, ahead: bool) -> tuple[DataFrame, bytes]:
     """``(lang, phrase, times)`` of all phrases of up to five words that occur ``least`` times, and their bit table.
 
-    The phrase "" counts all words.  ``proposed`` is the bit table of a first guess.
+    The phrase "" counts all words.  ``proposed`` is the bit table of a first
+    guess; if it is a good one, passes that look ``ahead`` have little to add and are fewer.
     """
-    spark, known, before, passes = texts.sparkSession, proposed, None, 0
-    while known != before:
-        counts = texts.mapInArrow(partial(count_batches, known=known, before=before), COUNTS)
+    spark, known, before, passes, closed = texts.sparkSession, proposed, None, 0, False
+    while not closed:
+        counts = texts.mapInArrow(partial(count_batches, known=known, before=before, ahead=ahead), COUNTS)
         (counts.groupBy("lang", "phrase", "mark").agg(F.sum("times").alias("times"))
          .where(F.col("mark").isNull() | (F.col("times") >= least)).write.parquet(f"{folder}/pass-{passes}"))
         failed = spark.read.parquet(f"{folder}/pass-{passes}").where("mark is not null")
-        known, before, passes = with_bits(known, failed), known, passes + 1
+        known, before, passes, closed = with_bits(known, failed), known, passes + 1, failed.isEmpty()
     # What a pass has counted no later one counts again, so these are whole counts.
     counted = spark.read.parquet(*(f"{folder}/pass-{i}" for i in range(passes))).where("phrase is not null")
     return counted.where((F.col("times") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "times"), known
@@ -177,8 +183,8 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000, sample: fl
     texts = pick(docs, "text", "lang").select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     texts.sample(sample, seed=1).write.parquet(f"{folder}/sample")
     drawn = docs.sparkSession.read.schema("text string, lang string").parquet(f"{folder}/sample")
-    _, proposed = frequent_phrases(drawn, max(2, round(least * sample * SLACK)), zlib.compress(bytes(BITS // 8), 1), f"{folder}/proposed")
-    counted, _ = frequent_phrases(texts, least, proposed, f"{folder}/counted")
+    _, proposed = frequent_phrases(drawn, max(2, round(least * sample * SLACK)), zlib.compress(bytes(BITS // 8), 1), f"{folder}/proposed", ahead=False)
+    counted, _ = frequent_phrases(texts, least, proposed, f"{folder}/counted", ahead=True)
     return scored(counted, most)
 
 
