@@ -105,8 +105,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    src, t = _built_tables(spark, folder)
-    return quality.check_ranges(t["fact_reviews"], src.product_reviews, src.order_items)
+    src = _src(spark, folder)
+    return quality.check_ranges(facts.fact_reviews(src), src.product_reviews, src.order_items)
 
 
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
