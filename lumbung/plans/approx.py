@@ -6,16 +6,14 @@ memory and only the summaries are shuffled:
 * distinct customers: DataSketches HLL (``hll_sketch_agg``), which stores small
   groups as an exact coupon list and switches to an HLL array when they grow;
 * quantiles: Spark's Greenwald-Khanna ``percentile_approx``;
-* heavy hitters: a Misra-Gries summary per partition, merged, then an exact
+* heavy hitters: Spark's frequent-items sketch ``approx_top_k``, then an exact
   recount of the few candidates it leaves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,40 +45,23 @@ def approx_order_amount_quantiles(src: Sources, accuracy: int = 10000) -> DataFr
     return out.select("city", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["key"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(object), "count": summary.values})
-    return summarise
-
-
 def approx_heavy_fingerprints(src: Sources, share: float = 0.005,
                               error: float = 0.001) -> DataFrame:
     """Fingerprints behind at least ``share`` of all orders that carry one.
 
-    Pass 1 keeps ``ceil(1/error)`` counters per partition; merged counters
-    undercount any fingerprint by at most ``error * n``.  Candidates within
-    that margin of the threshold -- at most ``1 / (share - error)`` of them, a
-    bound independent of the data size -- are recounted exactly in pass 2 by
-    a broadcast semi-join.
+    ``approx_top_k`` tracks enough items to be off by at most ``error`` of all
+    orders, so every such fingerprint is among its first ``1 / (share - error)``
+    -- a bound independent of the data size.  These are recounted exactly by a
+    broadcast join.
     """
     fps = src.shop_orders.where(F.col("device_fingerprint").isNotNull()).select(
         F.col("device_fingerprint").alias("key"))
-    k = math.ceil(1 / error)
-    n = fps.count()  # one scalar
-    summaries = fps.mapInPandas(_misra_gries(k), "key string, count long")
-    merged = summaries.groupBy("key").agg(
-        F.sum("count").alias("estimate"))
-    floor = share * n - n / (k + 1)
-    candidates = merged.where(F.col("estimate") >= F.lit(floor)).select("key")
-    exact = (fps.join(F.broadcast(candidates), "key", "left_semi").groupBy("key")
+    # A sketch of m counters is off by at most 3.5 / m of the rows.
+    most, tracked = math.ceil(1 / (share - error)), math.ceil(3.5 / error)
+    summary = fps.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"))
+    candidates = summary.select("n", F.explode("top.item").alias("key"))
+    exact = (fps.join(F.broadcast(candidates), "key").groupBy("key", "n")
              .agg(F.count(F.lit(1)).alias("orders")))
-    return (exact.where(F.col("orders") >= F.lit(share * n))
+    return (exact.where(F.col("orders") >= share * F.col("n"))
             .select(F.col("key").alias("device_fingerprint"),
                     F.col("orders").cast("double").alias("approx_orders")))

@@ -179,10 +179,10 @@ def refund_features(src: Sources) -> DataFrame:
     account_refunds = (r.where(F.col("refund_to_account").isNotNull())
                        .groupBy("refund_to_account").agg(F.count(F.lit(1)).alias("_acct_refunds")))
     pays = src.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_payments"))
-    f = (r.join(customers, "customer_id", "left").join(orders, "order_id", "left")
-         .join(account_refunds, "refund_to_account", "left")
-         .join(per_customer, "customer_id", "left").join(per_order, "order_id", "left")
-         .join(account_customers, "refund_to_account", "left").join(pays, "order_id", "left"))
+    # Joins on the same key follow each other, so that they share one shuffle.
+    f = (r.join(customers, "customer_id", "left").join(per_customer, "customer_id", "left")
+         .join(account_refunds, "refund_to_account", "left").join(account_customers, "refund_to_account", "left")
+         .join(orders, "order_id", "left").join(per_order, "order_id", "left").join(pays, "order_id", "left"))
     categories = ["product_damage", "wrong_item", "not_received", "duplicate", "other"]
     return f.select(
         "refund_id", "is_flagged",

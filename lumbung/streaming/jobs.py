@@ -11,9 +11,9 @@ Sinks:
 
 * append-only results (alerts, the de-duplicated feed) use Spark's Parquet
   file sink, which commits each micro-batch exactly once through its own log;
-* updatable aggregates use ``KeyedTable``: each micro-batch writes a new
-  version of the table with the changed keys replaced, and a version is
-  visible only once complete, so a replayed batch rewrites the same version.
+* updatable aggregates use ``KeyedTable``: each micro-batch adds the rows it
+  changed, visible only once complete, and readers take the newest row of each
+  key; a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -52,38 +52,55 @@ REVIEW_BURST_SCHEMA = ("product_id bigint, window_start timestamp_ntz, reviews b
 
 
 class KeyedTable:
-    """A Parquet table updated in place by key, one complete version per micro-batch."""
+    """A Parquet table updated by key; each micro-batch adds the rows it changed.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+    Readers take the newest row of each key.  After every ``whole_every``
+    batches the whole table is written too, so that readers never go further
+    back than that, and a micro-batch costs on average what it changed and a
+    small share of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, whole_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
-
-    def _versions(self) -> list[str]:
-        return [n for n in list_names(self.spark, self.root)
-                if n.startswith("v=") and exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+        self.whole_every = whole_every
+
+    def _parts(self) -> list[str]:
+        """What makes up the table: the last whole one and the changes since."""
+        parts = sorted((n for n in list_names(self.spark, self.root)
+                        if n.startswith("batch-") and exists(self.spark, f"{self.root}/{n}/_SUCCESS")), reverse=True)
+        found = []
+        for name in parts:
+            found.append(name)
+            if name.endswith("-whole"):
+                break
+        return found
+
+    def _newest(self, parts: list[str]) -> DataFrame:
+        stored = self.spark.read.schema(f"{self.schema}, _batch bigint")
+        rows = stored.parquet(*(f"{self.root}/{name}" for name in parts))
+        values = [c for c in rows.columns if c not in (*self.keys, "_batch")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return newest.select(*self.keys, "_row.*").select(*(c for c in rows.columns if c != "_batch"))
 
     def read(self) -> DataFrame:
-        """The newest complete version (an empty table before the first batch)."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.root}/{versions[-1]}")
+        """The newest row of each key (an empty table before the first batch)."""
+        parts = self._parts()
+        return self._newest(parts) if parts else self.spark.createDataFrame([], self.schema)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        target = f"{self.root}/v={batch_id:012d}"
+        """Apply a micro-batch once, however often it is replayed; its keys are unique."""
+        target = f"{self.root}/batch-{batch_id:012d}"
         if exists(self.spark, f"{target}/_SUCCESS"):
             return  # this batch was already applied before a restart
-        earlier = [v for v in self._versions() if v < f"v={batch_id:012d}"]
-        merged = updates
-        if earlier:
-            previous = self.spark.read.parquet(f"{self.root}/{earlier[-1]}")
-            keys = updates.select(*self.keys)
-            kept = previous.join(keys, [previous[k].eqNullSafe(keys[k]) for k in self.keys],
-                                 "left_anti")
-            merged = kept.unionByName(updates)
-        merged.write.mode("overwrite").parquet(target)
+        rows = updates.withColumn("_batch", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").parquet(target)
+        parts = self._parts()
+        if len(parts) > self.whole_every:
+            whole = self._newest(parts).withColumn("_batch", F.lit(batch_id).cast("long"))
+            whole.write.mode("overwrite").parquet(f"{target}-whole")
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

@@ -50,6 +50,21 @@ def test_daily_summary_survives_restart(spark, sf001, con):
     assert_same_rows(sink.read(), con, reference_sql("stream_daily_fraud_summary"))
 
 
+def test_keyed_table_keeps_the_newest_rows(spark):
+    base = tempfile.mkdtemp(prefix="keyed-")
+    table = S.KeyedTable(spark, base, ["k", "day"], "k long, v string, day string", whole_every=2)
+    assert table.read().collect() == []
+    expected = {}
+    for batch in range(7):
+        rows = [(batch % 3, None if batch == 4 else f"{batch}", None), (batch, "new", "d")]
+        expected.update({(k, day): v for k, v, day in rows})
+        for _ in range(2):  # a replayed batch changes nothing
+            table.upsert(spark.createDataFrame(rows, table.schema), batch)
+        assert {(r.k, r.day): r.v for r in table.read().collect()} == expected
+    assert table.read().count() == len(expected) and table.read().columns == ["k", "v", "day"]
+    assert len(table._parts()) <= 3
+
+
 def test_alerts_written_once(spark, sf001, con):
     base = tempfile.mkdtemp(prefix="stream-")
     run_twice(spark, sf001, "shop_orders", lambda a: S.flagged_order_alerts_stream(
