@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.runs import (MULTIPLIER, SLICE, batch_runs, chosen, compare, covered, cuts_by_text, mixed, repeated_keys,
-                              rolling_hashes, sent_rows, text_bytes, with_removals)
+from lumbung.llm.runs import (MULTIPLIER, SLICE, batch_runs, chosen, compare, covered, cuts_by_text, listed, mixed, parted,
+                              repeated_keys, rolling_hashes, sent_rows, text_bytes, with_removals)
 from lumbung.llm.texts import given_id, keyed_texts, slices
 
 WINDOW = 20
 ANCHOR = 5
+COMMON = 10_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -52,6 +53,7 @@ def run_batches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
         if not len(row):
             continue
         hashes = rolling_hashes(words, window)
+        runs, row = parted(runs, row, listed(runs, row, batch.column("common_keys")), hashes)
         before = np.cumsum(runs.count) - runs.count
         of_run = np.repeat(runs.start - before, runs.count) + np.arange(runs.count.sum())
         content = np.add.reduceat(mixed(hashes[of_run]), before)
@@ -120,7 +122,7 @@ def cut_batches(batches: Iterator[pa.RecordBatch], names: list[str], layout: boo
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, also: Sequence[str] = (),
-                             layout: bool = False) -> DataFrame:
+                             layout: bool = False, common: int = COMMON) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: the words left of each text, with a space between.
 
     With ``layout`` they keep the white space that they had after them.
@@ -128,12 +130,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     Earlier means a smaller ``doc_id`` (null first), or the same document and
     an earlier place.  Rows that repeat an id and its text are one document and
     get the same result each, with their own columns that ``also`` names; a null
-    text has no words and is empty.
+    text has no words and is empty.  Windows around an anchor that occurs more
+    than ``common`` times are compared one by one in many tasks, others together.
     """
     texts, rows, names = keyed_texts(docs), keyed_texts(docs, *(name for name in also if name != "text")), ["doc", *also]
     measures = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept": F.lit(None).cast("string")}
     sizes = {"window": window, "anchor": anchor}
-    found = repeated_keys(texts, word_hashes, **sizes).mapInArrow(
+    found = repeated_keys(texts, word_hashes, **sizes, common=common).mapInArrow(
         partial(run_batches, **sizes),
         "key long, doc long, crc long, begin long, end long, hashes binary")
     return (with_removals(rows, compare(found, partial(later_windows, window=window)))

@@ -93,9 +93,11 @@ def key_batches(batches: Iterator[pa.RecordBatch], symbols: Callable, window: in
         yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row)), pa.array(runs.key.view(np.int64))], ["doc", "key"])
 
 
-def repeated_keys(texts: DataFrame, symbols: Callable, window: int, anchor: int) -> DataFrame:
+def repeated_keys(texts: DataFrame, symbols: Callable, window: int, anchor: int, common: int | None = None) -> DataFrame:
     """``texts(doc, crc, text)`` with ``keys``: the anchors of each that occur more than once in the corpus.
 
+    With ``common``, those that occur more often than that are in ``common_keys`` too.
+
     ``symbols`` turns a column of texts into numbers.  Keys are counted with
     partial sums and written, so that the join has plain input on both sides
     and Spark can split it for very common keys.
@@ -103,20 +105,41 @@ def repeated_keys(texts: DataFrame, symbols: Callable, window: int, anchor: int)
     keys = texts.select("doc", "text").mapInArrow(
         partial(key_batches, symbols=symbols, window=window, anchor=anchor), "doc long, key long")
     folder = fresh_dir(texts.sparkSession, "repeated-keys")
-    keys.groupBy("key").count().where("count > 1").select("key").write.parquet(folder)
+    is_common = [] if common is None else [(F.col("count") > common).alias("common")]
+    keys.groupBy("key").count().where("count > 1").select("key", *is_common).write.parquet(folder)
     repeated = texts.sparkSession.read.parquet(folder)
-    found = keys.join(repeated, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    lists = [F.collect_set("key").alias("keys"), *(F.collect_set(F.when(F.col("common"), F.col("key"))).alias("common_keys") for _ in is_common)]
+    found = keys.join(repeated, "key").groupBy("doc").agg(*lists)
     return texts.join(found, "doc")
 
 
-def chosen(runs: Runs, row: np.ndarray, keys: pa.ListArray) -> tuple[Runs, np.ndarray]:
-    """The runs whose anchor is in the list of their document, and their rows."""
+def listed(runs: Runs, row: np.ndarray, keys: pa.ListArray) -> np.ndarray:
+    """Which runs have an anchor that is in the list of their document."""
     lists = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
     tag = lambda rows, hashes: mixed(hashes + rows.astype(np.uint64) * MULTIPLIER)
-    keep = np.isin(tag(row, runs.key), tag(lists, keys.flatten().to_numpy().view(np.uint64)))
+    return np.isin(tag(row, runs.key), tag(lists, keys.flatten().to_numpy().view(np.uint64)))
+
+
+def chosen(runs: Runs, row: np.ndarray, keys: pa.ListArray) -> tuple[Runs, np.ndarray]:
+    """The runs whose anchor is in the list of their document, and their rows."""
+    keep = listed(runs, row, keys)
     return Runs(*(x[keep] for x in runs)), row[keep]
 
 
+def parted(runs: Runs, row: np.ndarray, common: np.ndarray, hashes: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """The ``common`` runs as single windows, keyed by their own hash.
+
+    A common anchor has many different runs around it; so they spread over all
+    tasks.  Equal windows have equal anchors, hence all or none of them are parted.
+    """
+    size = np.where(common, runs.count, 1)
+    of_run = np.repeat(np.arange(len(row)), size)
+    start = runs.start[of_run] + np.arange(len(of_run)) - np.repeat(np.cumsum(size) - size, size)
+    single = common[of_run]
+    key = np.where(single, mixed(hashes[start]), runs.key[of_run])
+    return Runs(start, np.where(single, 1, runs.count[of_run]), key, runs.anchor[of_run]), row[of_run]
+
+
 def spans(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each stretch of set flags with one owner."""
     index = np.flatnonzero(flags)

@@ -34,16 +34,22 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# Weak candidates. A secret is one run of at least 20 characters that mixes capitals, small letters and digits.
+# Weak candidates. A secret is one run of at least 20 characters that mixes capitals, small letters and digits at random:
+# names and paths are mostly words, or have many separators.
 # Files in Base64 are no secrets, however long or short: they follow "base64," or begin like a PNG, JPEG, GIF, RIFF, PDF, ZIP,
 # GZIP, SVG, XML, WOFF or TrueType file.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?<!base64,)(?!iVBORw0KGgo|/9j/|R0lGOD|UklGR|JVBERi0|UEsDB|H4sI|PHN2Zy|PD94bWw|d09GR|d09GM|AAEAAAA)"
                  r"[A-Za-z0-9+/_-]{20,}")
 MIXED = re.compile(r"(?=.*[A-Z])(?=.*[a-z]).*[0-9]")
+WORD = re.compile(r"[a-z]{4,}|[A-Z]{4,}")
+SEPARATOR = re.compile(r"[/_-]")
 IDENTIFIER = re.compile(r"""(?ai:(?:client|account|access_?key|tenant|user)_?(?:id|name)|login)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""")
 # Full-width punctuation ends an endpoint in scripts that put no spaces between words.
 ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://"""
                       r"""[^\s"'<>\u3001-\u301f\uff01-\uff0f\uff1a-\uff20]{3,}""")
+# A web page is no part of a credential unless its host, port or path is that of a service.
+PAGE = re.compile(r"https?://(?![^/?#]*:[0-9])(?!(?:[^/?#]*[.-])?(?:api|auth|login|sso|db|data|s3|storage|queue|cache|hooks?)[0-9]*[.-])"
+                  r"(?![^?#]*/(?:api|oauth2?|v[0-9]+|hooks?|webhooks?)(?:[/?#]|$))")
 
 # Inside an endpoint: the user information, whose password may hold an unescaped slash, and the values of a query.
 USER_INFO = re.compile(r"[^/]*//(?:([^/?#]*)@|([^/?#:@]*:(?![0-9]+[/?#])[^@]*)@)")
@@ -51,6 +57,10 @@ VALUE = re.compile(r"[?&;#][^=&;#]*=([^&;#]+)")
 SECRET_VALUE = re.compile(r"[A-Za-z0-9+/_.~=-]{20,}")
 
 
+def looks_random(value: str) -> bool:
+    return bool(MIXED.match(value)) and 2 * sum(len(word) for word in WORD.findall(value)) < len(value) > 6 * len(SEPARATOR.findall(value))
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Secrets that show by themselves; a match with too short a value is dropped, not tried again."""
     return ([("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -60,7 +70,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def endpoint_secrets(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Any password in the user information of an endpoint, and random-looking user names and query values."""
     endpoint, found = text[start:end], []
-    weak = lambda value: SECRET_VALUE.fullmatch(value) and MIXED.match(value)
+    weak = lambda value: SECRET_VALUE.fullmatch(value) and looks_random(value)
     if user := USER_INFO.match(endpoint):
         first, last = user.span(user.lastindex)
         name, colon, password = endpoint[first:last].partition(":")
@@ -83,15 +93,16 @@ def linked_spans(text: str, base: list[tuple[str, int, int]], scope: int) -> lis
     Interval joins: a span touches a stretch if those that start before its end reach its beginning.
     """
     endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    runs = [m.span() for m in RUN.finditer(text) if MIXED.match(m[0])]
-    inner = [span for _, start, end in endpoints for span in endpoint_secrets(text, start, end)]
+    runs = [m.span() for m in RUN.finditer(text) if looks_random(m[0])]
+    within = {endpoint: endpoint_secrets(text, *endpoint[1:]) for endpoint in endpoints}
+    inner = [span for spans in within.values() for span in spans]
     if not (base or runs or inner):
         return []
     identifiers = [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
     # What lies wholly in a secret is known already; in an identifier it is no secret, nor is the path of an endpoint.
     named, known = furthest_end(base + identifiers), furthest_end(base + identifiers + endpoints)
     weak = [(start, end) for start, end in runs if known(start) < end] + [(start, end) for start, end in inner if named(start) < end]
-    parts = identifiers + endpoints
+    parts = identifiers + [e for e in endpoints if within[e] or not PAGE.match(text, e[1], e[2])]
     part_end = furthest_end(parts + [span for span in base if span[0] == "access"])
     found = [("weak_secret", start, end) for start, end in weak if part_end(end + scope) >= start - scope]
     secret_end = furthest_end(base + found)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.texts import given_id, keyed_texts, slices, whole_groups
+from lumbung.llm.texts import NULL_ID, given_id, keyed_texts, slices, whole_groups
 from lumbung.operators.graph import component_roots
 from lumbung.sources.tables import fresh_dir, work_dir
 
@@ -57,7 +57,7 @@ def pivot_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         prints = batch.column("print").to_numpy().view(np.uint64)
         table = np.bitwise_count(prints[:, None] ^ PIVOTS[None])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(map(bytes, table), pa.binary())], ["print", "doc", "distances"])
+            [*batch.columns, pa.array(map(bytes, table), pa.binary())], ["print", "distances"])
 
 
 def block_keys(bits: int, agreeing: int) -> F.Column:
@@ -82,20 +82,19 @@ def group_links(prints: np.ndarray, table: np.ndarray, bits: int) -> Iterator[tu
 
 
 def link_batches(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Links between documents from fingerprints sorted by group."""
+    """Links between fingerprints sorted by group."""
     for table in whole_groups(batches, "group"):
-        groups, docs = table.column("group").to_numpy(), table.column("doc").to_numpy()
-        prints = table.column("print").to_numpy().view(np.uint64)
+        groups, prints = table.column("group").to_numpy(), table.column("print").to_numpy()
         distances = np.frombuffer(b"".join(table.column("distances").to_pylist()), np.int8).reshape(-1, len(PIVOTS))
         edges = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
         found = [(a + i, a + j) for a, b in zip(edges.tolist(), edges[1:].tolist()) if b - a > 1
-                 for i, j in group_links(prints[a:b], distances[a:b], bits)]
+                 for i, j in group_links(prints[a:b].view(np.uint64), distances[a:b], bits)]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
-        yield pa.RecordBatch.from_arrays([pa.array(docs[a]), pa.array(docs[b])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
 
 def links(prints: DataFrame, bits: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all of the distinct ``prints(print, doc)`` with few enough differing bits.
+    """Links ``(a, b)`` that connect all of the distinct ``prints(print)`` with few enough differing bits.
 
     With more fingerprints the candidates must agree on more blocks, which
     keeps groups small.  A group that is large all the same is dealt out in
@@ -103,7 +102,7 @@ def links(prints: DataFrame, bits: int) -> DataFrame:
     """
     count = prints.count()
     agreeing = 2 + (count > 2**22) + (count > 2**28)
-    table = prints.select("print", "doc").mapInArrow(pivot_batches, "print long, doc long, distances binary")
+    table = prints.select("print").mapInArrow(pivot_batches, "print long, distances binary")
     blocks = table.withColumn("block", F.explode(block_keys(bits, agreeing)))
     # Written, so that Spark knows how few these are before it plans the join, and needn't shuffle all blocks for it.
     folder = fresh_dir(prints.sparkSession, "large-blocks")
@@ -114,7 +113,7 @@ def links(prints: DataFrame, bits: int) -> DataFrame:
                .withColumn("part", F.pmod(F.xxhash64("print"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select(F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("group"),
-                       "doc", "print", "distances"))
+                       "print", "distances"))
     return (grouped.repartition("group").sortWithinPartitions("group")
             .mapInArrow(partial(link_batches, bits=bits), "a long, b long"))
 
@@ -124,17 +123,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
 
     Documents are in one component if a chain of fingerprints with at most
     ``bits`` differing bits connects them; its id is the smallest ``doc_id``
-    in it, null if one of its documents has no id.  All texts without words
+    in it, null if none of its documents has an id.  All texts without words
     have fingerprint 0.  Repeated rows fall in one component; other columns
     are ignored.
     """
     work_dir(docs.sparkSession)
     prints = keyed_texts(docs).select("doc", "text").mapInArrow(
         partial(fingerprint_batches, shingle=shingle), "doc long, print long").checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc").alias("doc"))
+    distinct = prints.groupBy("print").agg(F.min(F.when(F.col("doc") != NULL_ID, F.col("doc"))).alias("least"))
     roots = component_roots(links(distinct, bits))
-    components = (distinct.join(roots, distinct["doc"] == roots["node"], "left")
-                  .select("print", F.coalesce("root", "doc").alias("component")))
+    members = (distinct.join(roots, distinct["print"] == roots["node"], "left")
+               .select("print", "least", F.coalesce("root", "print").alias("component")))
+    ids = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    components = members.join(ids, "component").select("print", "component_id")
     return prints.join(components, "print").select(
-        given_id(), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        given_id("component").alias("component_id"))
+        given_id(), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -34,15 +34,23 @@ def components(prints, bits):
 
 
 def test_near_duplicates(docs, no_docs, rows):
-    prints = {-10**9 if doc is None else doc: plain_fingerprint(text or "", 4) for doc, text in rows}
+    prints = {10**9 if doc is None else doc: plain_fingerprint(text or "", 4) for doc, text in rows}
     want = components(prints, 4)
-    got = {-10**9 if r.doc_id is None else r.doc_id: (r.fingerprint, -10**9 if r.component_id is None else r.component_id)
+    got = {10**9 if r.doc_id is None else r.doc_id: (r.fingerprint, 10**9 if r.component_id is None else r.component_id)
            for r in simhash.near_duplicates(docs).collect()}
     assert got == {doc: (f"{prints[doc]:016x}", want[doc]) for doc in prints}
     assert len(set(want.values())) < len(want) - 5
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_ids_link_no_groups(spark):
+    """Two groups, each with a row that has no id, stay apart."""
+    one, two = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(None, one), (5, one), (None, two), (9, two), (None, "alone")], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(None, 5), (5, 5), (None, 9), (9, 9), (None, None)}
+
+
 def test_dense_groups_keep_all_links(spark, monkeypatch):
     # Fingerprints in a few dense balls, so that groups are large and are split.
     monkeypatch.setattr(simhash, "GROUP", 50)
@@ -56,7 +64,7 @@ def test_dense_groups_keep_all_links(spark, monkeypatch):
         prints.setdefault(value, doc)
     by_doc = {doc: value for value, doc in prints.items()}
     table = spark.createDataFrame([(v - (v >> 63 << 64), d) for v, d in prints.items()], "print long, doc long")
-    found = [(r.a, r.b) for r in simhash.links(table, 4).collect()]
+    found = [(prints[r.a % 2**64], prints[r.b % 2**64]) for r in simhash.links(table, 4).collect()]
     assert all((by_doc[a] ^ by_doc[b]).bit_count() <= 4 for a, b in found)
     parent = {doc: doc for doc in by_doc}
 

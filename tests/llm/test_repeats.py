@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lumbung.llm.passages import remove_repeated_passages
 from lumbung.llm.suffixes import remove_repeated_strings
 
@@ -20,11 +22,12 @@ def repeats(texts, length):
     return removed
 
 
-def test_repeated_passages(docs, in_order):
+@pytest.mark.parametrize("common", [1, 3, 10_000])
+def test_repeated_passages(docs, in_order, common):
     words = [tuple(text.encode().split()) for _, text in in_order]
     want = {doc: (len(w), sum(gone), b" ".join(x for x, g in zip(w, gone) if not g).decode())
             for (doc, _), w, gone in zip(in_order, words, repeats(words, 20))}
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(docs, common=common).collect()}
     assert got == want
     assert sum(removed for _, removed, _ in got.values()) > 2000
 
