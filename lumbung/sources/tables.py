@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumbung.schemas import SOURCE_SCHEMAS
 
@@ -24,18 +25,34 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
+def as_declared(df: DataFrame, table: str) -> DataFrame:
+    """A table from elsewhere with the columns and types that ``table`` is declared to have.
+
+    Text that is no number, date or whatever a column holds becomes NULL, and
+    so does a column that is absent; columns that aren't declared stay.
+    """
+    given = {field.name: field.dataType for field in df.schema}
+    if all(given.get(field.name) == field.dataType for field in SOURCE_SCHEMAS[table]):
+        return df
+    declared = [(F.col(f.name).try_cast(f.dataType) if f.name in given else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in SOURCE_SCHEMAS[table]]
+    return df.select(*declared, *(name for name in given if name not in SOURCE_SCHEMAS[table].names))
+
+
 class Sources:
     """Lazy accessor for the source tables of one folder: ``src.shop_orders`` etc.
 
     Tables may also be supplied directly (``overrides``), which is how a job is
     run over a batch of new rows or a table built in memory instead of files.
+    They are read ``as_declared``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._tables: dict[str, DataFrame] = dict(overrides or {})
+        self._tables: dict[str, DataFrame] = {
+            name: as_declared(df, name) if name in SOURCE_SCHEMAS else df for name, df in (overrides or {}).items()}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in SOURCE_SCHEMAS:

@@ -14,6 +14,8 @@ from lumbung.sources.tables import Sources
 from lumbung.plans.summary import summary_transaction_fraud
 from lumbung.functions import columns as C
 from lumbung.operators.keys import dense_key, keep_first, lookup
+from lumbung.plans.dimensions import dim_location
+from lumbung.sources.sinks import nan_to_null
 
 
 def _text_bucket(*parts) -> int:
@@ -127,3 +129,20 @@ def test_amounts_beyond_the_published_types_do_not_stop_jobs(spark, sf0001):
     large = src.with_tables(shop_orders=src.shop_orders.withColumn("net_amount", F.lit("9000000000000.00").cast("decimal(15,2)")))
     total = summary_transaction_fraud(large).agg(F.max("total_amount")).first()[0]
     assert total > 10**13
+
+
+def test_tables_from_text_sources(spark):
+    """Unparsable numbers and absent columns are NULL."""
+    orders = spark.createDataFrame(
+        [("1", "Bogor", "Java", "-6.5971469", "106.8060388"), ("2", "Depok", "Java", "unknown", "106.8"), ("x", "Solo", "Java", None, "")],
+        "order_id string, shipping_city string, shipping_province string, shipping_lat string, shipping_lng string")
+    src = Sources(spark, overrides={"shop_orders": orders})
+    assert sorted((r.order_id is None, r.device_fingerprint) for r in src.shop_orders.collect()) == [(False, None)] * 2 + [(True, None)]
+    places = {r.city: (r.latitude, r.longitude, r.is_valid_coordinates) for r in dim_location(src).collect()}
+    assert places == {"Bogor": (Decimal("-6.597147"), Decimal("106.806039"), True), "Depok": (None, Decimal("106.800000"), False),
+                      "Solo": (None, None, False)}
+
+
+def test_nan_becomes_null(spark):
+    df = spark.createDataFrame([(float("nan"), "NaN"), (1.5, None), (None, "x")], "a double, b string")
+    assert [tuple(r) for r in nan_to_null(df).collect()] == [(None, "NaN"), (1.5, None), (None, "x")]
