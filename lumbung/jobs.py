@@ -17,8 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, linking, models
-from lumbung.plans import promotions, quality, refunds, reviews, signals, summary, valid, warehouse
+from lumbung.plans import approx, dimensions, extracts, facts, fraud_rates, history, linking, models, profile
+from lumbung.plans import promotions, quality, refunds, reviews, segments, signals, summary, valid, warehouse
 from lumbung.schemas import SOURCE_SCHEMAS
 from lumbung.sources.sinks import Warehouse
 from lumbung.sources.tables import Sources, fresh_dir
@@ -248,3 +248,7 @@ account_takeover_signals = _job(signals.account_takeover_signals)
 shipping_location_outliers = _job(signals.shipping_location_outliers)
 fraud_spikes = _job(signals.fraud_spikes)
 fraud_signal_lift = _job(signals.fraud_signal_lift)
+order_risk_features = _job(history.order_risk_features)
+unusual_purchases = _job(history.unusual_purchases)
+fraud_segments = _job(segments.fraud_segments)
+profile_sources = _job(profile.profile_sources)
