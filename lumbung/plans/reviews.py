@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
+from lumbung.operators.similar import similar_sets
 from lumbung.sources.tables import Sources, stored
 
 
@@ -43,28 +44,6 @@ def duplicate_reviews(src: Sources) -> DataFrame:
     return out.where(F.col("copies") >= 2)
 
 
-def similar_sets(sets: DataFrame, least: float) -> DataFrame:
-    """``(id, other, similarity)`` of all pairs of ``sets(id, phrases)`` that share that part of their phrases, both ways.
-
-    Two sets that are alike share one of their rarest phrases: of ``n`` phrases
-    all but ``least * n`` may be missing in the other set, so one more than
-    these is enough to meet on.  Pairs that meet are compared in full.
-    """
-    phrases = sets.select("id", F.size("phrases").alias("n"), F.explode("phrases").alias("phrase"))
-    common = phrases.groupBy("phrase").agg(F.count("*").alias("sets")).where("sets > 1")  # others have nothing to meet
-    # A phrase of one set alone is the rarest there is; such phrases take places of the prefix without being listed.
-    shared = phrases.join(common, "phrase").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "phrase"))).alias("shared"))
-    places = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1 - (F.col("n") - F.size("shared"))
-    prefix = shared.where(places > 0).select("id", "n", F.explode(F.slice("shared", F.lit(1), places.cast("int"))["phrase"]).alias("phrase"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    alike = (F.col("a.id") < F.col("b.id")) & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * least - 1e-9)
-    pairs = a.join(b, F.col("a.phrase") == F.col("b.phrase")).where(alike).select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct()
-    whole = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("phrases").alias("others")), "other")
-    similarity = F.size(F.array_intersect("phrases", "others")) / F.size(F.array_union("phrases", "others"))
-    found = whole.select("id", "other", similarity.alias("similarity")).where(F.col("similarity") >= least)
-    return found.union(found.select("other", "id", "similarity"))
-
-
 def near_copied_reviews(src: Sources, least: float = 0.8, min_words: int = 10) -> DataFrame:
     """Reviews whose three-word phrases are mostly those of another customer's review, with one such review.
 
@@ -74,9 +53,10 @@ def near_copied_reviews(src: Sources, least: float = 0.8, min_words: int = 10) -
     """
     words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
     three = lambda place: F.array_join(F.slice("words", place, 3), " ")
-    reviews = (src.product_reviews.where("customer_id IS NOT NULL").select("review_id", "product_id", "customer_id", "is_flagged", words.alias("words"))
-               .where(F.size("words") >= min_words)
-               .withColumn("phrases", F.array_sort(F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - 2), three)))).drop("words"))
+    texts = (src.product_reviews.where("customer_id IS NOT NULL").select("review_id", "product_id", "customer_id", "is_flagged", words.alias("words"))
+             .where(F.size("words") >= min_words)
+             .withColumn("phrases", F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - 2), three)))).drop("words"))
+    reviews = stored(texts, "review-phrases")
     author = F.struct("customer_id", "review_id")
     classes = stored(reviews.groupBy("phrases").agg(F.min(author).alias("first"), F.max(author).alias("last"))
                      .withColumn("id", F.col("first.review_id")), "review-classes")
