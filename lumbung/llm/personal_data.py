@@ -27,7 +27,6 @@ from lumbung.sources.tables import work_dir
 KINDS = ["email", "ip", "card", "phone"]
 PROPOSED = ["address", "number"]
 CONTEXT = 24
-TRAINING_ROWS = 20_000
 RECALL = 0.9
 BLOCK = 64
 
@@ -143,13 +142,11 @@ def labelled_proposals(found: DataFrame) -> DataFrame:
             .where(~F.col("known")).drop("known", "place"))
 
 
-def learned_spans(found: DataFrame, training_rows: int, recall: float) -> DataFrame | None:
+def learned_spans(found: DataFrame, recall: float) -> DataFrame | None:
     """Proposals apart from all confirmed spans that the trees select; None if there is nothing to learn from."""
-    rows = with_features(labelled_proposals(found))
-    # A bounded sample that doesn't depend on the order or partitions of the rows.
-    order = F.xxhash64("doc", "crc", "kind", "start")
-    sample = rows.select("features", "label", order.alias("order")).orderBy("order").limit(training_rows).checkpoint()
-    fit, held = sample.where("pmod(order, 5) > 0"), sample.where("pmod(order, 5) = 0")
+    # The trees pass over the proposals many times.
+    rows = with_features(labelled_proposals(found)).withColumn("fold", F.pmod(F.xxhash64("doc", "crc", "kind", "start"), F.lit(5))).checkpoint()
+    fit, held = rows.where("fold > 0").select("features", "label"), rows.where("fold = 0").select("features", "label")
     sizes = dict(fit.groupBy("label").count().collect())
     if len(sizes) < 2:
         return None
@@ -167,12 +164,12 @@ def learned_spans(found: DataFrame, training_rows: int, recall: float) -> DataFr
             .where((chance >= threshold) & (chance > 0.5)).select("doc", "crc", "kind", "start", "end"))
 
 
-def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, recall: float = RECALL) -> DataFrame:
+def find_personal_data(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     """``(doc_id, spans)``: kind, start and end of all personal data, in code points, by kind and start.
 
-    The trees learn from at most ``training_rows`` proposals; the threshold is
-    the highest that recovers ``recall`` of the confirmed ones held out.  One
-    row for each row of ``docs``; a null or empty text has no spans; other
+    The trees learn from four fifths of all proposals; the threshold is the
+    highest that recovers ``recall`` of the confirmed ones in the last fifth.
+    One row for each row of ``docs``; a null or empty text has no spans; other
     columns are ignored.
     """
     work_dir(docs.sparkSession)
@@ -185,7 +182,7 @@ def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, reca
             F.array_position(kinds, s["kind"]).alias("nth"), s["start"].alias("start"), s["end"].alias("end")))),
         lambda s: F.struct(F.element_at(kinds, s["nth"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    learned = learned_spans(found, training_rows, recall)
+    learned = learned_spans(found, recall)
     if learned is None:
         return found.select(given_id(), ordered(base).alias("spans"))
     more = learned.groupBy("doc", "crc").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
