@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lumbung.functions import columns as C
 from lumbung.plans.dimensions import sold_product_ids
 from lumbung.plans.linking import trim_space
-from lumbung.sources.tables import Sources
+from lumbung.sources.tables import Sources, work_dir
 
 HOLDOUT_MODULUS = 5
 
@@ -44,8 +44,10 @@ def _flag(c: Column) -> Column:
 def train_and_score(features: DataFrame, id_col: str, label_col: str, score_col: str,
                     feature_cols: list[str], seed: int = 7) -> ModelResult:
     """Fit on non-held-out labelled rows, score every row, report held-out AUC."""
+    work_dir(features.sparkSession)
     held_out = (F.col(id_col) % HOLDOUT_MODULUS) == 0
-    data = features.withColumn("_label", F.col(label_col).cast("double"))
+    # Training, evaluation and scores each read the features; their joins run once.
+    data = features.withColumn("_label", F.col(label_col).cast("double")).checkpoint()
     train = data.where(~held_out & F.col("_label").isNotNull())
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features",
                                 handleInvalid="keep")
@@ -115,20 +117,25 @@ def order_fraud_model(src: Sources) -> ModelResult:
 
 
 def review_features(src: Sources) -> DataFrame:
-    r = src.product_reviews
+    # Texts are only measured and told apart, so their lengths and hashes go through the joins in their place.
+    r = src.product_reviews.select(
+        "review_id", "product_id", "customer_id", "order_id", "rating", "is_verified", "review_source", "device_fingerprint",
+        "is_flagged", "reviewed_at", F.char_length("review_text").alias("_text_length"),
+        F.char_length("review_title").alias("_title_length"),
+        F.when(F.col("review_text").isNotNull(), F.xxhash64("review_text")).alias("_text"))
     day = F.to_date("reviewed_at")
     per_day = (r.groupBy("product_id", day.alias("_d"))
                .agg(F.count(F.lit(1)).alias("_day_reviews"),
                     F.count_if(F.col("rating") <= 2).alias("_day_low")))
     per_customer = r.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_cust_reviews"))
-    copies = (r.groupBy("customer_id", "product_id", "review_text")
+    copies = (r.groupBy("customer_id", "product_id", "_text_length", "_text")
               .agg(F.count(F.lit(1)).alias("_copies")))
     registry = src.customer_devices.select("device_fingerprint").distinct().withColumn(
         "_registered", F.lit(1.0))
     sold = sold_product_ids(src).withColumn("_sold", F.lit(1.0))
     f = (r.withColumn("_d", day).join(per_day, ["product_id", "_d"], "left")
          .join(per_customer, "customer_id", "left")
-         .join(copies, ["customer_id", "product_id", "review_text"], "left")
+         .join(copies, ["customer_id", "product_id", "_text_length", "_text"], "left")
          .join(registry, "device_fingerprint", "left").join(sold, "product_id", "left"))
     return f.select(
         "review_id", "is_flagged",
@@ -138,8 +145,8 @@ def review_features(src: Sources) -> DataFrame:
         _flag(F.col("review_source") == "api_import").alias("api_import"),
         _flag(F.col("review_source") == "web").alias("web"),
         _flag(F.col("is_verified")).alias("verified"),
-        _num(F.char_length("review_text")).alias("text_length"),
-        _num(F.char_length("review_title")).alias("title_length"),
+        _num("_text_length").alias("text_length"),
+        _num("_title_length").alias("title_length"),
         _flag(F.col("order_id").isNotNull()).alias("has_order"),
         _flag(F.col("device_fingerprint").isNull()).alias("no_device"),
         F.coalesce("_registered", F.lit(0.0)).alias("device_registered"),

@@ -35,3 +35,9 @@ def test_held_out_labels_do_not_change_training(spark, sf001):
     diff = (a.join(b.withColumnRenamed("fraud_score", "other"), "order_id")
             .where(F.abs(F.col("fraud_score") - F.col("other")) > 1e-9).count())
     assert diff == 0
+
+
+def test_scores_do_not_repeat_the_joins_of_the_features(spark, sf0001, capsys):
+    models.review_flag_model(Sources(spark, sf0001)).scores.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Join" not in plan and "Exchange" not in plan
