@@ -113,14 +113,20 @@ class WordBpe:
     def merged(self, symbols: list[str]) -> list[int]:
         """The exact encoding: join the pair of lowest rank everywhere, from the left, until none is left."""
         parts = [self.ids[s] for s in symbols if s in self.ids]
-        while len(parts) > 1:
-            ranks = [self.merge.get(pair, NEVER) for pair in zip(parts, parts[1:])]
+        known = self.merge.get
+        ranks = [known(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks:
             rank = min(ranks)
             if rank == NEVER:
                 break
             if ranks.count(rank) == 1:
                 at = ranks.index(rank)
                 parts[at:at + 2] = [self.made[rank]]
+                del ranks[at]  # only the pairs on both sides are new
+                if at:
+                    ranks[at - 1] = known((parts[at - 1], parts[at]), NEVER)
+                if at < len(ranks):
+                    ranks[at] = known((parts[at], parts[at + 1]), NEVER)
                 continue
             joined, at = [], 0
             while at < len(parts):
@@ -128,6 +134,7 @@ class WordBpe:
                 joined.append(self.made[rank] if here else parts[at])
                 at += 1 + here
             parts = joined
+            ranks = [known(pair, NEVER) for pair in zip(parts, parts[1:])]
         return parts
 
     def symbols(self, text: str) -> list[str]:
